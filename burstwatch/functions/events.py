@@ -177,3 +177,24 @@ def json_path_schema(key_path: str) -> tuple[T.StructType, tuple[str, ...]]:
     for name in reversed(names[1:]):
         leaf = T.StructType([T.StructField(name, leaf)])
     return T.StructType([T.StructField(names[0], leaf)]), names
+
+
+def profile_events(raw: DataFrame) -> DataFrame:
+    """Valid events with the fields the profiling jobs read, flattened to columns.
+
+    Adds ``source_ip``, ``event_name``, ``account``, ``user_agent``,
+    ``read_only`` (true only for a JSON ``true``), ``event_time_text`` and
+    ``access_key_id``; rows that are not valid events are dropped.
+    """
+    valid = classify_events(raw, schemas.PROFILE_SCHEMA, keep_event=True).where(F.col("reject_reason").isNull())
+    return valid.select(
+        *[c for c in raw.columns if c != "value"],
+        "value",
+        "source_ip",
+        F.col("event.detail.eventName").alias("event_name"),
+        F.col("event.account").alias("account"),
+        F.col("event.detail.userAgent").alias("user_agent"),
+        F.col("event.detail.readOnly").alias("read_only"),
+        F.col("event.detail.eventTime").alias("event_time_text"),
+        F.col("event.detail.userIdentity.accessKeyId").alias("access_key_id"),
+    )
