@@ -52,7 +52,11 @@ def with_parsed_json(
     one JSON object. The second, schema-free parse only runs for the rare
     records whose first parse reported a problem.
     """
-    df = df.withColumn(parsed_name, F.from_json(text, schemas.with_corrupt_column(schema), JSON_OPTIONS))
+    parsed_expr = F.from_json(text, schemas.with_corrupt_column(schema), JSON_OPTIONS)
+    # The parse is produced by a one-row ``inline``: Catalyst pushes filters
+    # through projections by copying the filtered expression, which would run
+    # the JSON parse a second time, but it cannot push them below a generator.
+    df = df.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(parsed_expr.alias(parsed_name)))))
     parsed = F.col(parsed_name)
     probe = F.from_json(text, _OBJECT_PROBE_SCHEMA, JSON_OPTIONS)
     is_object = (

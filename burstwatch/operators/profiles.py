@@ -17,6 +17,21 @@ from burstwatch.operators import windows as win
 
 SWEEP_THRESHOLDS = (10, 20, 30, 40, 50, 60, 80, 100)
 
+# Reference SQL (DuckDB) for the raw-stream reports, over a view named audit_stream.
+STREAM_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT shard_id,
+       to_timestamp(epoch_us(arrival_ts) // 60000000 * 60) AS minute_start,
+       count(*) AS records,
+       sum(strlen(value)) AS value_bytes
+FROM audit_stream
+GROUP BY 1, 2
+"""
+
+DEDUP_REDELIVERED_EVENTS_SQL = """
+SELECT DISTINCT ON (shard_id, seq) shard_id, seq, partition_key, arrival_ts, value
+FROM audit_stream
+"""
+
 
 def window_groups(
     valid: DataFrame, seconds: int = win.DEFAULT_WINDOW_SECONDS, time_col: str = "arrival_ts"

@@ -22,6 +22,40 @@ from burstwatch.sources.tables import read_table
 TABLE_COLUMNS = list(rec.TABLE_COLUMNS)
 KEY = ["id", "timestamp"]
 
+# Reference SQL (DuckDB) for the table reports, over a view named anomaly_store.
+ANOMALY_TABLE_BY_IP_SQL = """
+SELECT sourceIPAddress,
+       count(*) AS "rows",
+       count(DISTINCT id) AS records,
+       count(*) FILTER (WHERE anomalyScore = 1) AS flagged_rows,
+       max("count") AS max_count,
+       min(detectedOnTimestamp) AS first_detected,
+       max(detectedOnTimestamp) AS last_detected
+FROM anomaly_store
+GROUP BY sourceIPAddress
+"""
+
+ANOMALY_DAILY_SUMMARY_SQL = """
+SELECT CAST(make_timestamp(detectedOnTimestamp * 1000000) AS DATE) AS day,
+       count(*) AS "rows",
+       count(DISTINCT id) AS records,
+       count(*) FILTER (WHERE anomalyScore = 1) AS flagged_rows,
+       count(DISTINCT sourceIPAddress) AS addresses
+FROM anomaly_store
+GROUP BY 1
+"""
+
+LATEST_ANOMALY_PER_ID_SQL = """
+SELECT id, "timestamp", sourceIPAddress, "count", detectedOnTimestamp, anomalyScore
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC) AS rn FROM anomaly_store)
+WHERE rn = 1
+"""
+
+STAMP_EPOCH_SECONDS_SQL = """
+SELECT batch_id, delivered_at, CAST(floor(epoch_us(delivered_at) / 1000000) AS BIGINT) AS epoch_seconds
+FROM anomaly_deliveries
+"""
+
 
 def _latest_per_key(rows: DataFrame, key: list[str], order: list[Column | str], columns: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.

@@ -11,6 +11,19 @@ from burstwatch.sources.tables import read_table
 
 VERDICTS = ("malicious", "benign", "unsure")
 
+# Reference SQL (DuckDB) for the current verdicts, over a view named analyst_verdicts.
+LATEST_VERDICTS_SQL = """
+SELECT source_ip, window_start, v AS verdict, reviewed_at, reviews
+FROM (
+  SELECT source_ip, window_start, v, reviewed_at,
+         count(*) OVER (PARTITION BY source_ip, window_start) AS reviews,
+         row_number() OVER (PARTITION BY source_ip, window_start ORDER BY reviewed_at DESC, verdict_id DESC) AS rn
+  FROM (SELECT *, lower(trim(verdict, ' ')) AS v FROM analyst_verdicts)
+  WHERE v IN ('malicious', 'benign', 'unsure')
+)
+WHERE rn = 1
+"""
+
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """One current verdict per reviewed (address, window).
