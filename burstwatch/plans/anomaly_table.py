@@ -1,9 +1,10 @@
 """The keyed anomaly table: persisting deliveries, upserts, backfills and reports.
 
 The table's logical key is ``(id, timestamp)``. Writing a key again replaces the
-row. Merges are expressed as ``union`` + one ``groupBy`` on the key that keeps
-the highest-priority row, so a merge is a single shuffle on the key with a
-partial aggregate in front of it, and no join.
+row. Collapsing repeated deliveries is one ``groupBy`` on the key that keeps the
+highest-priority row (a partial aggregate before the shuffle). Merging into the
+stored table is an anti join on the new keys plus a union, so the large stored
+side is not shuffled when the new keys are small.
 """
 
 from __future__ import annotations
@@ -71,6 +72,11 @@ def _latest_per_key(rows: DataFrame, key: list[str], order: list[Column | str],
     )
 
 
+def latest_rows(rows: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
+    """Table rows reduced to one per ``key``, keeping the greatest ``order``."""
+    return _latest_per_key(rows, key, order, TABLE_COLUMNS)
+
+
 def persist_anomalies(deliveries: DataFrame, write_clock: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Delivered batches to table rows, plus the rejected records.
 
@@ -91,12 +97,15 @@ def persist_anomalies(deliveries: DataFrame, write_clock: Column | None = None)
 def upsert_anomaly_table(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge ``new_rows`` into ``store`` by ``(id, timestamp)``; a new row replaces a stored one.
 
-    ``new_rows`` must already hold one row per key. Applying the same new rows
-    twice gives the same table.
+    Stored rows whose key comes again are dropped with an anti join on the new
+    keys, and the new rows are appended. The stored table is never shuffled for
+    a merge when the new keys are small enough for Spark to broadcast at run
+    time (adaptive execution measures them); otherwise both sides are shuffled
+    on the key once. Applying the same new rows twice gives the same table.
     """
-    old = store.select(*TABLE_COLUMNS).withColumn("_prio", F.lit(0))
-    new = new_rows.select(*TABLE_COLUMNS).withColumn("_prio", F.lit(1))
-    return _latest_per_key(old.unionByName(new), KEY, ["_prio"], TABLE_COLUMNS)
+    fresh = _latest_per_key(new_rows.select(*TABLE_COLUMNS), KEY, [F.lit(0)], TABLE_COLUMNS)
+    kept = store.select(*TABLE_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
+    return kept.unionByName(fresh)
 
 
 def latest_anomaly_per_id(table: DataFrame) -> DataFrame:

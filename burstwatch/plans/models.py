@@ -22,7 +22,7 @@ from burstwatch.functions import events as ev
 from burstwatch.operators import profiles
 from burstwatch.operators import windows as win
 from burstwatch.plans.review import label_pairs
-from burstwatch.session import run_folder
+from burstwatch.session import checkpoint_root, run_folder
 from burstwatch.sources.tables import read_table
 
 FEATURES = ["hits", "distinct_event_names", "distinct_accounts", "distinct_user_agents", "read_only_share"]
@@ -66,7 +66,10 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     that every centre is exactly the mean of its members and every address sits
     with its nearest centre.
     """
-    points = ip_points(valid).cache()
+    # The points are read once per round: a reliable checkpoint in the shared
+    # folder cuts their lineage, so a lost executor does not re-parse the events.
+    checkpoint_root(valid.sparkSession)
+    points = ip_points(valid).checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(
         VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(points)
     )
@@ -158,7 +161,8 @@ def run_train_window_classifier(spark: SparkSession, tables_dir: str) -> DataFra
 def run_score_windows_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the model, load it back as a scoring job would, score every group."""
     base = run_folder(spark, "window-scores")
-    features = window_feature_table(read_table(spark, tables_dir, "audit_stream")).cache()
+    checkpoint_root(spark)
+    features = window_feature_table(read_table(spark, tables_dir, "audit_stream")).checkpoint()
     train_window_classifier(features, read_table(spark, tables_dir, "analyst_verdicts"), f"{base}/model")
     model = PipelineModel.load(f"{base}/model")
     scores = score_windows(model, features)
