@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from burstwatch.functions import events as ev
 from burstwatch.plans import detect
 from burstwatch.sources.tables import read_table
-from tests.reference_python import classify
+from tests.brute_force import classify
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -93,7 +93,7 @@ def test_flat_events(spark, odd_dir):
     got = collections.Counter((r.source_ip, r.aws_region) for r in ev.project_ip_region(flat).collect())
     want = collections.Counter()
     for row in pq.read_table(f"{odd_dir}/flat_audit_stream.parquet").to_pylist():
-        from tests.reference_python import as_text, parse_object
+        from tests.brute_force import as_text, parse_object
 
         obj = parse_object(row["value"])
         if obj is not None and obj.get("sourceIPAddress") is not None:

@@ -13,7 +13,7 @@ from burstwatch.operators import baselines, profiles, sketches
 from burstwatch.operators import windows as win
 from burstwatch.plans import reports, review
 from burstwatch.sources.tables import read_table
-from tests.reference_python import classify
+from tests.brute_force import classify
 
 
 def _valid_rows(folder):
