@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.functions import records as rec
-from burstwatch.functions.timecols import epoch_seconds, utc_date_of_epoch_seconds
+from burstwatch.functions.timecols import utc_date_of_epoch_seconds
 from burstwatch.operators import windows as win
 from burstwatch.plans import detect
 from burstwatch.sources.tables import read_table

@@ -11,7 +11,6 @@ micro-batch replaces its own files. Readers resolve the table to one row per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch import schemas

@@ -7,7 +7,6 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from burstwatch.functions import events as ev
 from burstwatch.plans import detect
@@ -118,4 +117,24 @@ def test_backfill_filter_reaches_scan(spark, small_dir):
     starts = [r.timestamp - 30 for r in rows.collect()]
     lo, hi = at.BACKFILL_FROM.timestamp(), at.BACKFILL_TO.timestamp()
     assert starts and all(lo <= s < hi for s in starts)
-    assert F is not None
+
+
+def test_full_event_parse(spark, small_dir):
+    raw = read_table(spark, small_dir, "audit_stream")
+    parsed = ev.parse_events(raw)
+    rows = parsed.select("value", "event").collect()
+    from tests.brute_force import parse_object
+
+    for r in rows:
+        obj = parse_object(r.value)
+        assert (r.event is None) == (obj is None)
+        if obj is None or not isinstance(obj.get("detail"), dict):
+            continue
+        d = obj["detail"]
+        assert r.event.detail.eventName == d.get("eventName")
+        res = d.get("resources")
+        if isinstance(res, list) and all(isinstance(x, dict) for x in res):
+            assert [x.ARN for x in r.event.detail.resources] == [x.get("ARN") for x in res]
+        rp = d.get("requestParameters")
+        if isinstance(rp, dict) and all(isinstance(v, str) for v in rp.values()):
+            assert dict(r.event.detail.requestParameters or {}) == rp
