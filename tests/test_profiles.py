@@ -145,3 +145,23 @@ def test_latest_verdicts_and_agreement(spark, data_root):
     assert len(keys) == len(set(keys))
     agreement = review.run_detector_agreement(spark, folder).collect()
     assert sum(r.pairs for r in agreement) == sum(1 for r in latest if r.verdict != "unsure")
+
+
+def test_sample_events_per_flagged_window(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = pq.read_table(f"{folder}/audit_stream.parquet").to_pylist()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        reason, ip = classify(r["value"])
+        if reason is None:
+            groups[(r["arrival_ts"].timestamp() // 30 * 30, ip)].append((r["seq"], r["value"]))
+    flagged = {k: v for k, v in groups.items() if len(v) > 50}
+    got = collections.defaultdict(list)
+    for r in reports.run_sample_events_per_flagged_window(spark, folder).collect():
+        got[(_ts(r.window_start), r.source_ip)].append((r.seq, r.value))
+    assert set(got) == set(flagged)
+    for k, picked in got.items():
+        assert len(picked) == min(5, len(flagged[k]))
+        pool = collections.Counter(flagged[k])
+        pool.subtract(collections.Counter(picked))
+        assert min(pool.values()) >= 0
