@@ -23,7 +23,6 @@ from burstwatch import schemas
 
 MALFORMED = "malformed"
 MISSING_IP = "missing_ip"
-MISSING_KEY = "missing_key"
 
 # Strict JSON: no single quotes, no NaN or Infinity, no unquoted names.
 JSON_OPTIONS = {

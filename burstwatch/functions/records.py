@@ -176,13 +176,9 @@ def parse_anomaly_records(decoded: DataFrame) -> DataFrame:
     object) or ``bad_field`` (a field absent or null, or a number that is
     neither a JSON integer nor a digit string). Rejected rows carry null fields.
     """
-    typed_schema = schemas._s(
-        ("EVENTTIMESTAMP", schemas.T.LongType()),
-        ("OCCURRENCE", schemas.T.LongType()),
-        ("SCORE", schemas.T.LongType()),
-    )
     df = ev.with_parsed_json(decoded, F.col("payload"), schemas.ANOMALY_RECORD_TEXT_SCHEMA, "_txt", "_is_obj")
-    df = df.withColumn("_typed", F.from_json(F.col("payload"), schemas.with_corrupt_column(typed_schema), ev.JSON_OPTIONS))
+    numbers = schemas.with_corrupt_column(schemas.ANOMALY_RECORD_NUMBERS_SCHEMA)
+    df = df.withColumn("_typed", F.from_json(F.col("payload"), numbers, ev.JSON_OPTIONS))
     ts = _integer_field(F.col("_typed.EVENTTIMESTAMP"), F.col("_txt.EVENTTIMESTAMP"))
     occ = _integer_field(F.col("_typed.OCCURRENCE"), F.col("_txt.OCCURRENCE"))
     score = _integer_field(F.col("_typed.SCORE"), F.col("_txt.SCORE"))

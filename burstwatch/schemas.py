@@ -156,6 +156,11 @@ ANOMALY_RECORD_TEXT_SCHEMA = _s(
     ("ID", _STR), ("EVENTTIMESTAMP", _STR), ("SOURCEIPADDRESS", _STR), ("OCCURRENCE", _STR), ("SCORE", _STR)
 )
 
+# The numeric fields again, typed: a JSON integer fills them, anything else leaves them null.
+ANOMALY_RECORD_NUMBERS_SCHEMA = _s(
+    ("EVENTTIMESTAMP", T.LongType()), ("OCCURRENCE", T.LongType()), ("SCORE", T.LongType())
+)
+
 DELIVERY_ENVELOPE_SCHEMA = _s(
     ("Records", T.ArrayType(_s(
         ("kinesis", _s(("partitionKey", _STR), ("sequenceNumber", _STR), ("data", _STR),
@@ -164,11 +169,12 @@ DELIVERY_ENVELOPE_SCHEMA = _s(
     ))),
 )
 
-# Output of the address detector.
+# Output of the address detector, and the same without the score.
 SCORED_WINDOW = _s(
     ("window_start", T.TimestampType()), ("window_end", T.TimestampType()), ("source_ip", _STR),
     ("hits", T.LongType()), ("score", T.IntegerType()),
 )
+WINDOW_COUNT = _s(*[(f.name, f.dataType) for f in SCORED_WINDOW.fields[:4]])
 
 
 def with_corrupt_column(schema: T.StructType) -> T.StructType:
