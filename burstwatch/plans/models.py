@@ -62,9 +62,10 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     """Cluster addresses into ``k`` behaviour groups; returns ``source_ip, cluster, distance``.
 
     Spark ML's k-means (k-means|| start) finds the clusters; a few more Lloyd
-    rounds, each one distributed aggregate, then run until no centre moves, so
-    that every centre is exactly the mean of its members and every address sits
-    with its nearest centre.
+    rounds, each one distributed aggregate, then run until no centre moves
+    beyond float rounding, so that every centre is the mean of its members and
+    every address sits with its nearest centre. A cluster that empties restarts
+    at the point farthest from its centre.
     """
     # The points are read once per round: a reliable checkpoint in the shared
     # folder cuts their lineage, so a lost executor does not re-parse the events.
@@ -75,19 +76,21 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
-        cluster, _ = _nearest(centres)
-        means = (
-            points.withColumn("cluster", cluster)
-            .groupBy("cluster")
-            .agg(*[F.avg(f"x{j}").alias(f"m{j}") for j in range(3)])
-            .collect()
-        )
+        cluster, distance = _nearest(centres)
+        assigned = points.withColumn("cluster", cluster).withColumn("distance", distance)
+        means = assigned.groupBy("cluster").agg(*[F.avg(f"x{j}").alias(f"m{j}") for j in range(3)]).collect()
         updated = [list(c) for c in centres]
         for row in means:
             updated[int(row["cluster"])] = [float(row[f"m{j}"]) for j in range(3)]
+        empty = set(range(len(centres))) - {int(row["cluster"]) for row in means}
+        if empty:
+            # An emptied cluster restarts at the point farthest from its centre.
+            far = assigned.orderBy(F.col("distance").desc(), F.col("source_ip")).limit(len(empty)).collect()
+            for idx, row in zip(sorted(empty), far):
+                updated[idx] = [float(row[f"x{j}"]) for j in range(3)]
         moved = max(abs(a - b) for c0, c1 in zip(centres, updated) for a, b in zip(c0, c1))
         centres = updated
-        if moved == 0.0:
+        if moved <= 1e-12 and not empty:
             break
     cluster, distance = _nearest(centres)
     out = points.select("source_ip", cluster.cast("int").alias("cluster"), distance.cast("double").alias("distance"))
