@@ -224,76 +224,92 @@ def anomaly_daily_summary(table: DataFrame) -> DataFrame:
 
 
 def run_persist_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered batches to table rows, one per ``(id, timestamp)``, bad records quarantined."""
     table, _ = persist_anomalies(read_table(spark, tables_dir, "anomaly_deliveries"))
     return table
 
 
 def run_upsert_anomaly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New rows merged into the stored table by key."""
     new_rows, _ = persist_anomalies(read_table(spark, tables_dir, "anomaly_deliveries"))
     return upsert_anomaly_table(read_table(spark, tables_dir, "anomaly_store"), new_rows)
 
 
 def run_latest_anomaly_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest write of each record id."""
     return latest_anomaly_per_id(read_table(spark, tables_dir, "anomaly_store"))
 
 
 def run_anomaly_table_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table rows, records, flagged rows, peak count and detection span per address."""
     return anomaly_table_by_ip(read_table(spark, tables_dir, "anomaly_store"))
 
 
 def run_anomaly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table rows, records, flagged rows and addresses per detection day."""
     return anomaly_daily_summary(read_table(spark, tables_dir, "anomaly_store"))
 
 
 def run_reconcile_deliveries_with_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which delivered record ids already have table rows."""
     return reconcile_deliveries_with_store(
         read_table(spark, tables_dir, "anomaly_deliveries"), read_table(spark, tables_dir, "anomaly_store")
     )
 
 
 def run_encode_typed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table rows as typed attribute items (``S`` text, ``N`` numbers)."""
     return rec.encode_typed_items(read_table(spark, tables_dir, "anomaly_store"))
 
 
 def run_unnest_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of each delivered batch."""
     out = rec.unnest_envelope(read_table(spark, tables_dir, "anomaly_deliveries"))
     return out.select("batch_id", "position", "partition_key", "sequence_number", "data")
 
 
 def run_decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict base64 and UTF-8 decoding, with the failure reason."""
     out = rec.decode_payloads(rec.unnest_envelope(read_table(spark, tables_dir, "anomaly_deliveries")))
     return out.select("batch_id", "position", "payload", "decode_error")
 
 
 def run_parse_anomaly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records validated field by field."""
     out = rec.read_delivered_records(read_table(spark, tables_dir, "anomaly_deliveries"))
     return out.select("batch_id", "position", *rec.RECORD_FIELDS, "parse_error")
 
 
 def run_build_table_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good records renamed to table attributes and stamped with the write time."""
     out = rec.build_table_row(rec.read_delivered_records(read_table(spark, tables_dir, "anomaly_deliveries")))
     return out.select("batch_id", "position", *TABLE_COLUMNS)
 
 
 def run_stamp_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clock column as whole epoch seconds."""
     deliveries = read_table(spark, tables_dir, "anomaly_deliveries").select("batch_id", "delivered_at")
     return rec.stamp_epoch_seconds(deliveries, F.col("delivered_at"), "epoch_seconds")
 
 
 def run_build_anomaly_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored rows shaped into the five-field record."""
     return rec.build_anomaly_record(detect.run_detect_anomalies(spark, tables_dir))
 
 
 def run_serialize_anomaly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records as JSON text."""
     return rec.serialize_anomaly_records(detect.run_detect_anomalies(spark, tables_dir))
 
 
 def run_assign_record_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay-stable record ids from rule, window and address."""
     scored = detect.run_detect_anomalies(spark, tables_dir)
     return rec.assign_record_id(scored).select("window_start", "source_ip", "id")
 
 
 def run_write_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed records (``key``, ``value``, ``ordering_hint``) for the anomaly stream."""
     return rec.anomaly_stream_records(detect.run_detect_anomalies(spark, tables_dir))
 
 
@@ -309,5 +325,6 @@ BACKFILL_TO = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
 
 
 def run_backfill_anomaly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections for a past arrival range merged into the table; reads only that range."""
     fresh = backfill_detections(read_table(spark, tables_dir, "audit_stream"), BACKFILL_FROM, BACKFILL_TO)
     return upsert_anomaly_table(read_table(spark, tables_dir, "anomaly_store"), fresh)

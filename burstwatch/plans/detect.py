@@ -108,63 +108,76 @@ def preview(scored: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def run_detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit count and 0/1 score for every address in every 30 s arrival window of the raw stream."""
     return detect_anomalies(read_table(spark, tables_dir, "audit_stream"))
 
 
 def run_filter_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with its address or its reject reason (``malformed``, ``missing_ip``)."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return ev.filter_valid_events(raw).select("shard_id", "seq", "arrival_ts", "source_ip", "reject_reason")
 
 
 def run_extract_source_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows with their exact-text address."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return ev.extract_source_ip(raw).select("shard_id", "seq", "arrival_ts", "source_ip")
 
 
 def run_count_by_ip_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows per address and 30 s window."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return win.count_by_ip_window(ev.extract_source_ip(raw))
 
 
 def run_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-window counts with the 0/1 score."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return win.score_threshold(win.count_by_ip_window(ev.extract_source_ip(raw)), win.DEFAULT_THRESHOLD)
 
 
 def run_assign_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows tagged with their 30 s window."""
     raw = read_table(spark, tables_dir, "audit_stream")
     valid = ev.extract_source_ip(raw).select("shard_id", "seq", "arrival_ts", "source_ip")
     return win.assign_tumbling_window(valid)
 
 
 def run_sliding_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts in overlapping windows (length and slide are separate settings)."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return win.sliding_window_count(ev.extract_source_ip(raw), 30, 10)
 
 
 def run_having_min_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-window groups above a minimum count."""
     raw = read_table(spark, tables_dir, "audit_stream")
     counts = win.count_per_window(ev.extract_source_ip(raw), count_name="total")
     return win.having_min_hits(counts, win.SQL_THRESHOLD, "total")
 
 
 def run_count_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat events per address over the whole input."""
     flat = read_table(spark, tables_dir, "flat_audit_stream")
     return win.count_by_key(ev.project_ip_region(flat), "source_ip", "total")
 
 
 def run_project_ip_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address and region of each valid flat event."""
     flat = read_table(spark, tables_dir, "flat_audit_stream")
     return ev.project_ip_region(flat).select("seq", "arrival_ts", "source_ip", "aws_region")
 
 
 def run_sql_over_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL path's whole-input statement over a session-unique view: addresses with more than 10 flat events."""
     return sql_over_events(spark, read_table(spark, tables_dir, "flat_audit_stream"))
 
 
 def run_detect_anomalies_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL detector over flat events: addresses with more than 10 records in a 30 s window, published with score 1."""
     return detect_anomalies_sql(spark, read_table(spark, tables_dir, "flat_audit_stream"))
 
 
 def run_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten scored rows by window and address, for a quick look."""
     return preview(run_detect_anomalies(spark, tables_dir))

@@ -155,6 +155,7 @@ def score_windows(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def run_train_window_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict model learned from analyst reviews, with held-out scores; the model is saved."""
     features = window_feature_table(read_table(spark, tables_dir, "audit_stream"))
     model_path = f"{run_folder(spark, 'verdict-model')}/model"
     _, scored = train_window_classifier(features, read_table(spark, tables_dir, "analyst_verdicts"), model_path)
@@ -215,8 +216,10 @@ def unsupervised_window_outliers(features: DataFrame, cutoff_quantile: float = 0
 
 
 def run_unsupervised_window_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusual windows from several features together, without labels."""
     return unsupervised_window_outliers(window_feature_table(read_table(spark, tables_dir, "audit_stream")))
 
 
 def run_kmeans_ip_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses clustered into four behaviour groups."""
     return kmeans_ip_profiles(ev.extract_source_ip(read_table(spark, tables_dir, "audit_stream")))

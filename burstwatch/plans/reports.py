@@ -21,90 +21,111 @@ def _profiled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_talkers_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest addresses per hour."""
     return profiles.top_talkers_per_hour(_valid(spark, tables_dir))
 
 
 def run_ip_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: events, active windows, peak, flagged windows, first and last arrival."""
     return profiles.ip_window_profile(_valid(spark, tables_dir))
 
 
 def run_burst_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back-to-back flagged windows merged into episodes."""
     return profiles.burst_episodes(_valid(spark, tables_dir))
 
 
 def run_first_seen_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and first-seen addresses per day."""
     return profiles.first_seen_ips(_valid(spark, tables_dir))
 
 
 def run_distinct_ips_per_access_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct addresses per access key and hour (shared or stolen credentials)."""
     return profiles.distinct_ips_per_access_key(_profiled(spark, tables_dir))
 
 
 def run_approx_distinct_ips_per_access_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ distinct addresses per access key and day."""
     out = profiles.distinct_ips_per_access_key(_profiled(spark, tables_dir), approximate=True, per="day")
     return out.select("access_key_id", "day", "events", "distinct_ips")
 
 
 def run_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and address: distinct actions, accounts, agents and read-only share."""
     return profiles.window_features(_profiled(spark, tables_dir))
 
 
 def run_hits_by_region_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat events and distinct addresses per region and hour."""
     flat = ev.project_ip_region(read_table(spark, tables_dir, "flat_audit_stream"))
     return profiles.hits_by_region_hour(flat)
 
 
 def run_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged groups, addresses and events for candidate thresholds."""
     return profiles.threshold_sweep(_valid(spark, tables_dir))
 
 
 def run_flagged_window_event_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per action in every flagged window."""
     return profiles.flagged_window_event_breakdown(_profiled(spark, tables_dir))
 
 
 def run_sample_events_per_flagged_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five raw events per flagged window, for triage."""
     return profiles.sample_events_per_flagged_window(_valid(spark, tables_dir))
 
 
 def run_approx_distinct_ips_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ distinct addresses per minute."""
     return sketches.approx_distinct_ips_per_minute(_valid(spark, tables_dir))
 
 
 def run_approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses with at least 1% of all valid events."""
     return sketches.heavy_hitters(_valid(spark, tables_dir))
 
 
 def run_approx_hits_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of per-window hits per busy address."""
     return sketches.approx_hits_quantiles(_valid(spark, tables_dir))
 
 
 def run_ip_baseline_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows far above the address's own mean."""
     return baselines.ip_baseline_zscore(win.count_by_ip_window(_valid(spark, tables_dir)))
 
 
 def run_ewma_rate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed per-address baseline and each window's ratio to it."""
     return baselines.ewma_rate_baseline(win.count_by_ip_window(_valid(spark, tables_dir)))
 
 
 def run_arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far arrival trails event time, per hour, to size watermark delays."""
     events = _profiled(spark, tables_dir).withColumn("event_time", parse_iso_instant("event_time_text"))
     return profiles.arrival_lag_report(events)
 
 
 def run_stream_throughput_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and bytes per shard and minute."""
     return profiles.stream_throughput_per_minute(read_table(spark, tables_dir, "audit_stream"))
 
 
 def run_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejects per hour and reason, with the hour's total."""
     return profiles.reject_report(ev.classify_events(read_table(spark, tables_dir, "audit_stream")))
 
 
 def run_dedup_redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per received record ``(shard_id, seq)``."""
     raw = read_table(spark, tables_dir, "audit_stream")
     return profiles.dedup_redelivered_events(raw).select("shard_id", "seq", "partition_key", "arrival_ts", "value")
 
 
 def run_stream_sessionize_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-address sessions separated by five quiet minutes."""
     return profiles.sessionize_ips(_valid(spark, tables_dir))
 
 
@@ -124,6 +145,7 @@ def event_time_window_count(raw: DataFrame, threshold: int = win.DEFAULT_THRESHO
 
 
 def run_event_time_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address detector on the event's own ``detail.eventTime`` instead of arrival time."""
     scored, _ = event_time_window_count(read_table(spark, tables_dir, "audit_stream"))
     return scored
 
@@ -154,14 +176,3 @@ def flatten_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         utc_date("arrival_ts").alias("event_date"),
     )
     return table, bad
-
-
-def run_flatten_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = flatten_events(read_table(spark, tables_dir, "audit_stream"))
-    return table
-
-
-def run_read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from burstwatch.sources.streams import read_event_table
-
-    return read_event_table(spark, tables_dir, start_at=None)

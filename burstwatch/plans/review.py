@@ -64,10 +64,12 @@ def detector_agreement(raw: DataFrame, verdicts: DataFrame, threshold: int = win
 
 
 def run_latest_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current analyst verdict per reviewed window."""
     return latest_verdicts(read_table(spark, tables_dir, "analyst_verdicts"))
 
 
 def run_detector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector scores against analysts' current verdicts."""
     return detector_agreement(
         read_table(spark, tables_dir, "audit_stream"), read_table(spark, tables_dir, "analyst_verdicts")
     )

@@ -115,6 +115,7 @@ def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame])
 
 
 def run_windowed_counts_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enabled row of ``detection_rules`` as its own windowed detector (key path, length, slide, threshold, emit mode)."""
     rules = read_table(spark, tables_dir, "detection_rules")
     sources = {
         "audit_stream": read_table(spark, tables_dir, "audit_stream"),
