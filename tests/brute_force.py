@@ -52,3 +52,24 @@ def decode(data):
         return raw.decode("utf-8"), None
     except UnicodeDecodeError:
         return None, "bad_utf8"
+
+
+def event_fields(text):
+    """The fields the profiling jobs read from one raw record, or None when it is not a valid event."""
+    obj = parse_object(text)
+    if obj is None:
+        return None
+    detail = obj.get("detail")
+    if not isinstance(detail, dict) or detail.get("sourceIPAddress") is None:
+        return None
+    ident = detail.get("userIdentity")
+    ident = ident if isinstance(ident, dict) else {}
+    return {
+        "source_ip": as_text(detail["sourceIPAddress"]),
+        "event_name": as_text(detail.get("eventName")),
+        "account": as_text(obj.get("account")),
+        "user_agent": as_text(detail.get("userAgent")),
+        "read_only": detail.get("readOnly") is True,
+        "event_time": detail.get("eventTime") if isinstance(detail.get("eventTime"), str) else None,
+        "access_key_id": ident.get("accessKeyId") if isinstance(ident.get("accessKeyId"), str) else None,
+    }
