@@ -50,3 +50,33 @@ def test_scoring_is_deterministic(spark, mid_dir):
     rows = a.collect()
     assert len(rows) == a.select("window_start", "source_ip").distinct().count()
     assert all(0.0 <= r.score <= 1.0 for r in rows)
+
+
+def test_outliers_include_the_bursts(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    out = models.run_unsupervised_window_outliers(spark, folder).collect()
+    flagged = {(r.window_start, r.source_ip) for r in
+               models.window_feature_table(read_table(spark, folder, "audit_stream")).where(F.col("hits") > 50).collect()}
+    found = {(r.window_start, r.source_ip) for r in out}
+    assert flagged and flagged <= found
+    assert len(found) < 0.05 * models.window_feature_table(read_table(spark, folder, "audit_stream")).count()
+
+
+def test_same_model_same_scores(spark, mid_dir):
+    from pyspark.ml import PipelineModel
+
+    from burstwatch.session import run_folder
+
+    base = run_folder(spark, "model-repeat")
+    features = models.window_feature_table(read_table(spark, mid_dir, "audit_stream"))
+    models.train_window_classifier(features, read_table(spark, mid_dir, "analyst_verdicts"), f"{base}/model")
+    first = sorted(models.score_windows(PipelineModel.load(f"{base}/model"), features).collect())
+    second = sorted(models.score_windows(PipelineModel.load(f"{base}/model"), features).collect())
+    assert first == second
+    by_features = collections.defaultdict(set)
+    scored = models.score_windows(PipelineModel.load(f"{base}/model"), features)
+    joined = scored.join(features, ["window_start", "source_ip", "hits"])
+    for r in joined.collect():
+        key = (r.hits, r.distinct_event_names, r.distinct_accounts, r.distinct_user_agents, r.read_only_share)
+        by_features[key].add(r.score)
+    assert all(len(v) == 1 for v in by_features.values())
