@@ -10,7 +10,7 @@ rule's windows together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +122,41 @@ def run_windowed_counts_by_rule(spark: SparkSession, tables_dir: str) -> DataFra
         "flat_audit_stream": read_table(spark, tables_dir, "flat_audit_stream"),
     }
     return windowed_counts_by_rule(rules, sources)
+
+
+def rule_burst_episodes(rules_df: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Runs of consecutive flagged windows per rule and key, as episodes.
+
+    Two flagged windows of a rule chain when their starts are exactly one slide
+    apart (for tumbling rules: back to back). Each episode reports its first
+    window start, last window end, number of windows and the largest window
+    count. The ranking runs over flagged windows only, one row per rule, key
+    and window.
+    """
+    counts = windowed_counts_by_rule(rules_df, sources).where(F.col("flagged"))
+    # The rules are a handful of configuration rows, so broadcasting them is safe.
+    slides = F.broadcast(rules_df.select("rule_id", "slide_seconds"))
+    flagged = counts.join(slides, "rule_id")
+    idx = F.floor(F.unix_seconds("window_start") / F.col("slide_seconds"))
+    w = Window.partitionBy("rule_id", "key_value").orderBy("window_start")
+    islands = flagged.withColumn("_island", idx - F.row_number().over(w))
+    return (
+        islands.groupBy("rule_id", "rule_name", "key_value", "_island")
+        .agg(
+            F.min("window_start").alias("episode_start"),
+            F.max("window_end").alias("episode_end"),
+            F.count(F.lit(1)).cast("int").alias("windows"),
+            F.max("hits").alias("peak_hits"),
+        )
+        .select("rule_id", "rule_name", "key_value", "episode_start", "episode_end", "windows", "peak_hits")
+    )
+
+
+def run_rule_burst_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive flagged windows of every enabled rule merged into episodes per key."""
+    rules = read_table(spark, tables_dir, "detection_rules")
+    sources = {
+        "audit_stream": read_table(spark, tables_dir, "audit_stream"),
+        "flat_audit_stream": read_table(spark, tables_dir, "flat_audit_stream"),
+    }
+    return rule_burst_episodes(rules, sources)
