@@ -20,6 +20,18 @@ from burstwatch.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["rule_id", "rule_name", "window_start", "window_end", "key_value", "hits", "flagged"]
 
+# Rules are configuration read on the driver and broadcast as a small table; a
+# rule table beyond this size is refused rather than silently broadcast.
+MAX_RULES = 10_000
+
+
+def enabled_rules(rules_df: DataFrame) -> list[dict]:
+    """The enabled rules as dictionaries; at most ``MAX_RULES`` of them."""
+    rows = rules_df.where(F.col("enabled")).limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} enabled detection rules; split the rule table")
+    return [r.asDict() for r in rows]
+
 
 def _merged_key_schema(paths: list[tuple[str, ...]]) -> T.StructType:
     """One schema that reads every key path as text."""
@@ -77,14 +89,14 @@ def counts_for_rules(raw: DataFrame, rules: list[dict]) -> DataFrame:
 def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Run every enabled rule over its source; returns ``OUTPUT_COLUMNS``."""
     spark = rules_df.sparkSession
-    rules = [r.asDict() for r in rules_df.where(F.col("enabled")).collect()]
+    rules = enabled_rules(rules_df)
     by_source: dict[str, list[dict]] = {}
     for r in rules:
         if r["source_table"] not in sources:
             raise KeyError(f"rule {r['rule_name']} reads unknown source {r['source_table']}")
         by_source.setdefault(r["source_table"], []).append(r)
     schema = "rule_id INT, rule_name STRING, window_seconds INT, threshold BIGINT, emit STRING"
-    # The enabled rules are a handful of configuration rows, so broadcasting them is safe.
+    # At most MAX_RULES rows of configuration, so broadcasting them is safe.
     meta = F.broadcast(
         spark.createDataFrame(
             [(int(r["rule_id"]), r["rule_name"], int(r["window_seconds"]), int(r["threshold"]), r["emit"]) for r in rules],
@@ -134,8 +146,12 @@ def rule_burst_episodes(rules_df: DataFrame, sources: dict[str, DataFrame]) -> D
     and window.
     """
     counts = windowed_counts_by_rule(rules_df, sources).where(F.col("flagged"))
-    # The rules are a handful of configuration rows, so broadcasting them is safe.
-    slides = F.broadcast(rules_df.select("rule_id", "slide_seconds"))
+    spark = rules_df.sparkSession
+    rules = enabled_rules(rules_df)
+    # At most MAX_RULES rows of configuration, so broadcasting them is safe.
+    slides = F.broadcast(
+        spark.createDataFrame([(int(r["rule_id"]), int(r["slide_seconds"])) for r in rules] or [(0, 1)], "rule_id INT, slide_seconds INT")
+    )
     flagged = counts.join(slides, "rule_id")
     idx = F.floor(F.unix_seconds("window_start") / F.col("slide_seconds"))
     w = Window.partitionBy("rule_id", "key_value").orderBy("window_start")
