@@ -267,3 +267,57 @@ def test_detector_agreement(spark, data_root):
             want[(verdict, int(groups.get(key, 0) > 50))] += 1
     got = {(r.verdict, r.score): r.pairs for r in review.run_detector_agreement(spark, folder).collect()}
     assert got == dict(want)
+
+
+def _record_fields(obj):
+    """Brute-force validation of one decoded record: the five values, or None."""
+    vals = {k: obj.get(k) for k in ("ID", "EVENTTIMESTAMP", "SOURCEIPADDRESS", "OCCURRENCE", "SCORE")}
+    if any(v is None for v in vals.values()):
+        return None
+    out = {"ID": as_text(vals["ID"]), "SOURCEIPADDRESS": as_text(vals["SOURCEIPADDRESS"])}
+    for k in ("EVENTTIMESTAMP", "OCCURRENCE", "SCORE"):
+        v = vals[k]
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, int):
+            out[k] = v
+        elif isinstance(v, str) and v.isascii() and v.isdigit():
+            out[k] = int(v)
+        else:
+            return None
+    return out
+
+
+def test_parse_anomaly_records(spark, case):
+    _check_parse(spark, case[0])
+
+
+def test_parse_anomaly_records_with_dirty_deliveries(spark, data_root):
+    _check_parse(spark, f"{data_root}/sf0.1", expect_rejects=True)
+
+
+def _check_parse(spark, folder, expect_rejects=False):
+    want = {}
+    for row in pq.read_table(f"{folder}/anomaly_deliveries.parquet").to_pylist():
+        env = parse_object(row["body"]) or {}
+        for pos, item in enumerate(env.get("Records") or []):
+            payload, err = decode(((item or {}).get("kinesis") or {}).get("data"))
+            if err is None:
+                obj = parse_object(payload)
+                if obj is None:
+                    err = "malformed"
+                else:
+                    fields = _record_fields(obj)
+                    err = None if fields is not None else "bad_field"
+            key = (row["batch_id"], pos)
+            if err is None:
+                want[key] = (fields["ID"], fields["EVENTTIMESTAMP"], fields["SOURCEIPADDRESS"], fields["OCCURRENCE"],
+                             fields["SCORE"], None)
+            else:
+                want[key] = (None, None, None, None, None, err)
+    got = {(r.batch_id, r.position): (r.ID, r.EVENTTIMESTAMP, r.SOURCEIPADDRESS, r.OCCURRENCE, r.SCORE, r.parse_error)
+           for r in at.run_parse_anomaly_records(spark, folder).collect()}
+    assert got == want
+    assert any(v[5] is None for v in want.values())
+    if expect_rejects:
+        assert {v[5] for v in want.values()} >= {"bad_base64", "bad_utf8", "malformed"}
