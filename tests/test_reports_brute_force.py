@@ -321,3 +321,26 @@ def _check_parse(spark, folder, expect_rejects=False):
     assert any(v[5] is None for v in want.values())
     if expect_rejects:
         assert {v[5] for v in want.values()} >= {"bad_base64", "bad_utf8", "malformed"}
+
+
+def test_persist_collapses_like_brute_force(spark, data_root):
+    import math as _m
+
+    folder = f"{data_root}/sf0.1"
+    best = {}
+    for row in pq.read_table(f"{folder}/anomaly_deliveries.parquet").to_pylist():
+        env = parse_object(row["body"]) or {}
+        for pos, item in enumerate(env.get("Records") or []):
+            payload, err = decode(((item or {}).get("kinesis") or {}).get("data"))
+            obj = parse_object(payload) if err is None else None
+            fields = _record_fields(obj) if obj is not None else None
+            if fields is None:
+                continue
+            ts = _m.floor(row["delivered_at"].timestamp())
+            key = (fields["ID"], ts)
+            rank = (row["delivered_at"], row["batch_id"], pos)
+            value = (fields["ID"], ts, fields["SOURCEIPADDRESS"], fields["OCCURRENCE"], fields["EVENTTIMESTAMP"], fields["SCORE"])
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, value)
+    got = sorted(tuple(r) for r in at.run_persist_anomalies(spark, folder).collect())
+    assert got == sorted(v for _, v in best.values())
