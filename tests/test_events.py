@@ -72,7 +72,7 @@ def test_keys_are_exact_text(odd_raw):
     assert "b" in ips
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir", "odd_dir"])
 def test_detector_matches_brute_force_on_tables(spark, request, folder):
     tables = request.getfixturevalue(folder)
     got = {
