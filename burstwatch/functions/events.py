@@ -201,3 +201,25 @@ def profile_events(raw: DataFrame) -> DataFrame:
         F.col("event.detail.eventTime").alias("event_time_text"),
         F.col("event.detail.userIdentity.accessKeyId").alias("access_key_id"),
     )
+
+
+_ACCESS_KEY_ONLY = T.StructType([T.StructField("accessKeyId", T.StringType())])
+
+
+def access_key_events(raw: DataFrame) -> DataFrame:
+    """Valid events whose ``detail.userIdentity.accessKeyId`` is a JSON string, with ``access_key_id``.
+
+    The identity object is read as its compact JSON text and checked with a
+    variant parse, so a numeric or object key is left out rather than counted as
+    text. An identity with a repeated key (which the variant parse refuses)
+    falls back to the last value, as everywhere else.
+    """
+    valid = classify_events(raw, schemas.ACCESS_KEY_SCHEMA, keep_event=True).where(F.col("reject_reason").isNull())
+    ident = F.col("event.detail.userIdentity")
+    as_variant = F.try_parse_json(ident)
+    key_type = F.schema_of_variant(F.variant_get(as_variant, "$.accessKeyId", "variant"))
+    fallback = F.from_json(ident, _ACCESS_KEY_ONLY, JSON_OPTIONS).getField("accessKeyId")
+    key = F.when(as_variant.isNull(), fallback).when(
+        key_type == F.lit("STRING"), F.variant_get(as_variant, "$.accessKeyId", "string")
+    )
+    return valid.select(*[c for c in raw.columns], "source_ip", key.alias("access_key_id"))

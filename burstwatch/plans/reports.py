@@ -42,12 +42,13 @@ def run_first_seen_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_distinct_ips_per_access_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct addresses per access key and hour (shared or stolen credentials)."""
-    return profiles.distinct_ips_per_access_key(_profiled(spark, tables_dir))
+    return profiles.distinct_ips_per_access_key(ev.access_key_events(read_table(spark, tables_dir, "audit_stream")))
 
 
 def run_approx_distinct_ips_per_access_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ distinct addresses per access key and day."""
-    out = profiles.distinct_ips_per_access_key(_profiled(spark, tables_dir), approximate=True, per="day")
+    events = ev.access_key_events(read_table(spark, tables_dir, "audit_stream"))
+    out = profiles.distinct_ips_per_access_key(events, approximate=True, per="day")
     return out.select("access_key_id", "day", "events", "distinct_ips")
 
 

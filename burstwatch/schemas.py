@@ -137,6 +137,10 @@ PROFILE_SCHEMA = _s(
     )),
 )
 
+# What the access-key reports need: the identity object as compact JSON text, so
+# that the JSON type of its access key can be checked.
+ACCESS_KEY_SCHEMA = _s(("detail", _s(("sourceIPAddress", _STR), ("userIdentity", _STR))))
+
 # What the analyst table needs.
 FLAT_TABLE_SCHEMA = _s(
     ("account", _STR),

@@ -138,3 +138,19 @@ def test_full_event_parse(spark, small_dir):
         rp = d.get("requestParameters")
         if isinstance(rp, dict) and all(isinstance(v, str) for v in rp.values()):
             assert dict(r.event.detail.requestParameters or {}) == rp
+
+
+def test_access_key_must_be_a_json_string(spark):
+    # Made-up identities: string, number, object, null and a repeated key.
+    values = [
+        '{"detail":{"sourceIPAddress":"a","userIdentity":{"accessKeyId":"AKEXAMPLE1"}}}',
+        '{"detail":{"sourceIPAddress":"a","userIdentity":{"accessKeyId":12345}}}',
+        '{"detail":{"sourceIPAddress":"a","userIdentity":{"accessKeyId":{"k":1}}}}',
+        '{"detail":{"sourceIPAddress":"a","userIdentity":{"accessKeyId":null}}}',
+        '{"detail":{"sourceIPAddress":"a","userIdentity":{"accessKeyId":"x","accessKeyId":"AKEXAMPLE2"}}}',
+        '{"detail":{"sourceIPAddress":"a","userIdentity":"not an object"}}',
+    ]
+    rows = [("s", i, "k", T0, v) for i, v in enumerate(values)]
+    raw = spark.createDataFrame(rows, "shard_id STRING, seq BIGINT, partition_key STRING, arrival_ts TIMESTAMP, value STRING")
+    got = {r.seq: r.access_key_id for r in ev.access_key_events(raw).collect()}
+    assert got == {0: "AKEXAMPLE1", 1: None, 2: None, 3: None, 4: "AKEXAMPLE2", 5: None}
