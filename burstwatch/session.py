@@ -48,7 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
-        current = sc.getConf().get("spark.checkpoint.dir")
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if configured:
+            # The setting names the shared folder; make it the context's
+            # checkpoint folder too, so DataFrame.checkpoint() can use it.
+            sc.setCheckpointDir(configured)
+            current = sc.getCheckpointDir() or configured
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming or backfill jobs")
