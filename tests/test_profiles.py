@@ -165,3 +165,10 @@ def test_sample_events_per_flagged_window(spark, data_root):
         pool = collections.Counter(flagged[k])
         pool.subtract(collections.Counter(picked))
         assert min(pool.values()) >= 0
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
+    for df in (reports.run_top_talkers_per_hour(spark, small_dir), reports.run_sample_events_per_flagged_window(spark, small_dir)):
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("WindowGroupLimit") >= 2
