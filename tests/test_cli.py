@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from burstwatch import schemas
 from burstwatch.__main__ import main
 from burstwatch.plans import anomaly_table as at
@@ -42,3 +44,12 @@ def test_persist_command_is_idempotent(spark, mid_dir):
     second = sorted(sinks.read_table_snapshot(spark, f"{base}/table", schemas.ANOMALY_TABLE).collect())
     assert first == second
     assert first == sorted(at.run_persist_anomalies(spark, mid_dir).collect())
+
+
+def test_detect_sql_command_publishes_flagged_groups(spark, mid_dir):
+    base = run_folder(spark, "cli-sql")
+    assert main(["detect-sql", mid_dir, f"{base}/out"]) == 0
+    records = [json.loads(r.value) for r in spark.read.json(f"{base}/out/anomaly_stream").collect()]
+    got = sorted((r["SOURCEIPADDRESS"], r["OCCURRENCE"], r["SCORE"]) for r in records)
+    want = sorted((r.source_ip, r.total, 1) for r in detect.run_detect_anomalies_sql(spark, mid_dir).collect())
+    assert got == want and want
