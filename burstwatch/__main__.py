@@ -70,20 +70,23 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="burstwatch")
     sub = parser.add_subparsers(dest="command", required=True)
     d = sub.add_parser("detect", help="streaming address detector")
-    for name in ("app", "input", "endpoint", "region", "output"):
-        d.add_argument(name)
-    d.add_argument("--checkpoint")
+    d.add_argument("app", help="application name")
+    d.add_argument("input", help="landing folder of raw records")
+    d.add_argument("endpoint", help="stream endpoint (kept for connector deployments)")
+    d.add_argument("region", help="stream region (kept for connector deployments)")
+    d.add_argument("output", help="folder for windows, anomaly records and quarantine")
+    d.add_argument("--checkpoint", help="checkpoint folder (default: OUTPUT/_checkpoint)")
     d.add_argument("--drain", action="store_true", help="process available input and stop")
     d.add_argument("--flush", action="store_true", help="with --drain: emit still-open windows at the end")
     d.set_defaults(run=_detect)
     s = sub.add_parser("detect-sql", help="SQL detector over stored flat events")
-    s.add_argument("tables_dir")
-    s.add_argument("output")
+    s.add_argument("tables_dir", help="folder holding flat_audit_stream.parquet")
+    s.add_argument("output", help="folder for the published anomaly records")
     s.set_defaults(run=_detect_sql)
     p = sub.add_parser("persist", help="delivered anomaly batches into the keyed table")
-    p.add_argument("deliveries")
-    p.add_argument("table_root")
-    p.add_argument("--quarantine")
+    p.add_argument("deliveries", help="Parquet deliveries (batch_id, delivered_at, body)")
+    p.add_argument("table_root", help="root folder of the keyed anomaly table")
+    p.add_argument("--quarantine", help="folder for rejected records")
     p.set_defaults(run=_persist)
     args = parser.parse_args(argv)
     return args.run(args)
