@@ -22,12 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstwatch.llm.bitmap import key_bitmap, may_hold
 from burstwatch.llm.storage import stored
 from burstwatch.llm.words import ALPHANUMERIC, Words, lists, shingles, signed, words_of
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BITMAP_LONGS = 1 << 18
 
 
 def find_benchmark_passages(
@@ -50,9 +50,9 @@ def find_benchmark_passages(
     windows = _windows(benchmark, item_id, window_words)
     widths = [row.width for row in windows.select("width").distinct().collect()]
     texts = documents.select(F.col(doc_id).alias("doc_id"), "text")
-    counts = _corpus_counts(texts, _bitmap(windows.select(F.explode("keys").alias("key"))), widths)
+    counts = _corpus_counts(texts, key_bitmap(windows.select(F.explode("keys").alias("key"))), widths)
     prefixes = stored(_rarest_shingle(windows, counts), "benchmark-windows")
-    scanned = stored(_prefix_places(texts, _bitmap(prefixes), widths, window_words), "benchmark-places")
+    scanned = stored(_prefix_places(texts, key_bitmap(prefixes), widths, window_words), "benchmark-places")
 
     place = F.explode(F.arrays_zip("keys", "positions", "around")).alias("place")
     places = scanned.select("row", "n_words", place).select(
@@ -106,21 +106,10 @@ def _windows(benchmark: DataFrame, item_id: str, window_words: int) -> DataFrame
     return items.mapInArrow(cut, "item string, width int, words array<bigint>, keys array<bigint>")
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap with one bit set for each key, gathered as at most ``BITMAP_LONGS`` rows."""
-    slot = F.shiftrightunsigned("key", 6).bitwiseAND(BITMAP_LONGS - 1)
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_LONGS, np.int64)
-    bitmap[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
-    return bitmap.view(np.uint64)
-
-
 def _places(run: Words, width: int, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of a run of documents that pass the bitmap, and the words they start at."""
     keys = shingles(run.hashes, width)
-    passes = (bitmap[(keys >> np.uint64(6)) & np.uint64(BITMAP_LONGS - 1)] >> (keys & np.uint64(63))) & np.uint64(1)
-    at = np.flatnonzero(passes)
+    at = np.flatnonzero(may_hold(bitmap, keys))
     doc = np.searchsorted(run.bounds, at, side="right") - 1
     at = at[at + width <= run.bounds[doc + 1]]
     return keys[at], at

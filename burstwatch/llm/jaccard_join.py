@@ -12,7 +12,8 @@ at most ``1 / t``. The steps:
 3. Sets with equal prefixes and sizes are collapsed into one group. Groups meet at
    each prefix shingle and size range; a meeting is named by its smallest group,
    so near copies that meet at many shingles gather under a few names.
-4. The members of each gathering are expanded and verified. Only links that
+4. The members of each gathering are expanded. Their prefixes alone rule out most
+   that only share a common phrase; the others are verified. Only links that
    connect something new are kept, so a family of near copies yields one link for
    each member instead of all pairs. A gathering too large for one task is cut
    into blocks, and every pair of blocks is verified.
@@ -21,13 +22,15 @@ at most ``1 / t``. The steps:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burstwatch.llm.bitmap import key_bitmap, may_hold
 from burstwatch.llm.components import connected_components
 from burstwatch.llm.storage import stored
 from burstwatch.llm.words import NON_SPACE, lists, mix, shingles, signed, words_of
@@ -73,44 +76,47 @@ def _sketch(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return documents.mapInArrow(sketch, f"doc_id {kind}, n_shingles bigint, digest bigint, sample array<bigint>")
 
 
-def _members(candidates: DataFrame, width: int, percent: int) -> DataFrame:
-    """The sets of the candidate classes, with their prefixes."""
+def _members(texts: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
+    """The sets of the candidate classes, with their prefixes.
+
+    A bitmap of the candidates' ids keeps almost all other texts from being cut
+    into shingles. The few that pass by chance do no harm: they are verified too.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bitmap, batch["key"].to_numpy().view(np.uint64))))
             sets = list(_sets(batch["text"], width))
-            digests = batch["digest"].to_numpy()
-            # Another row may have the same id but not the same set.
-            right = np.array([_digest(own) == d for own, d in zip(sets, digests, strict=True)], bool)
-            sets = [own for own, ok in zip(sets, right, strict=True) if ok]
-            prefixes = [own[: _prefix(len(own), percent)] for own in sets]
+            filled = np.array([len(own) > 0 for own in sets], bool)
+            batch, sets = batch.filter(pa.array(filled)), [own for own in sets if len(own)]
+            parts = [[own[: _prefix(len(own), percent)] for own in sets], sets]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["class_id"].filter(pa.array(right)),
+                    batch["class_id"],
                     pa.array([len(own) for own in sets], pa.int64()),
-                    *(
-                        lists(signed(np.concatenate(part or [np.zeros(0, np.uint64)])), np.array([len(x) for x in part], np.int64), pa.int64())
-                        for part in (prefixes, sets)
-                    ),
+                    *(lists(signed(np.concatenate([np.zeros(0, np.uint64), *part])), np.array([len(x) for x in part], np.int64), pa.int64()) for part in parts),
                 ],
                 ["class_id", "n", "prefix", "shingles"],
             )
 
+    bitmap = key_bitmap(candidates.select(F.xxhash64("class_id").alias("key")))
     kind = candidates.schema["class_id"].dataType.simpleString()
-    return candidates.mapInArrow(members, f"class_id {kind}, n bigint, prefix array<bigint>, shingles array<bigint>").dropDuplicates(["class_id"])
+    keyed = texts.where("doc_id is not null").select(F.col("doc_id").alias("class_id"), F.xxhash64("doc_id").alias("key"), "text")
+    return keyed.mapInArrow(members, f"class_id {kind}, n bigint, prefix array<bigint>, shingles array<bigint>")
 
 
-def spanning_links(sizes: np.ndarray, values: np.ndarray, percent: int) -> np.ndarray:
+def spanning_links(sizes: np.ndarray, lengths: np.ndarray, values: np.ndarray, percent: int, linked: Callable) -> np.ndarray:
     """For each of some sets the first set of its component; the sets must be sorted by size.
 
-    ``values`` holds the elements of all sets, one after another. Every set is
-    compared with all sets of a fitting size that no component has reached yet.
+    ``values`` holds ``lengths[i]`` elements of each set ``i``, one set after
+    another. Every set is compared with all sets of a fitting size that no component
+    has reached yet; ``linked(own, others, common)`` judges by the elements in common.
     """
     codes = np.unique(values, return_inverse=True)[1]
     marked = np.zeros(len(values) + 1, bool)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
     root = np.full(len(sizes), -1)
-    left, left_sizes, left_codes, left_bounds = np.arange(len(sizes)), sizes, codes, bounds
+    left, left_codes, left_bounds = np.arange(len(sizes)), codes, bounds
     for seed in range(len(sizes)):
         if root[seed] >= 0:
             continue
@@ -118,9 +124,8 @@ def spanning_links(sizes: np.ndarray, values: np.ndarray, percent: int) -> np.nd
         waiting = [seed]
         while waiting:
             own = waiting.pop()
-            n = sizes[own]
-            low = np.searchsorted(left_sizes, -(-percent * n // 100))
-            high = np.searchsorted(left_sizes, 100 * n // percent, side="right")
+            low = np.searchsorted(sizes[left], -(-percent * sizes[own] // 100))
+            high = np.searchsorted(sizes[left], 100 * sizes[own] // percent, side="right")
             if low >= high:
                 continue
             mine = codes[bounds[own] : bounds[own + 1]]
@@ -128,33 +133,83 @@ def spanning_links(sizes: np.ndarray, values: np.ndarray, percent: int) -> np.nd
             shared = np.concatenate([[0], np.cumsum(marked[left_codes[left_bounds[low] : left_bounds[high]]])])
             marked[mine] = False
             edges = left_bounds[low : high + 1] - left_bounds[low]
-            common = shared[edges[1:]] - shared[edges[:-1]]
-            linked = 100 * common >= percent * (n + left_sizes[low:high] - common)
-            linked &= root[left[low:high]] < 0
-            new = left[low:high][linked]
+            others = left[low:high]
+            new = others[linked(own, others, shared[edges[1:]] - shared[edges[:-1]]) & (root[others] < 0)]
             root[new] = seed
             waiting.extend(new.tolist())
             if np.count_nonzero(root[left] >= 0) * 4 > len(left):  # drop what has been reached, now and then
                 stay = root[left] < 0
-                left_codes = left_codes[np.repeat(stay, left_sizes)]
-                left, left_sizes = left[stay], left_sizes[stay]
-                left_bounds = np.concatenate([[0], np.cumsum(left_sizes)])
+                left_codes = left_codes[np.repeat(stay, lengths[left])]
+                left = left[stay]
+                left_bounds = np.concatenate([[0], np.cumsum(lengths[left])])
     return root
 
 
-def _verified(gathered: DataFrame, percent: int) -> DataFrame:
+def _in_blocks(gathered: DataFrame, load: Column, limit: int) -> DataFrame:
+    """Members (``hub``, ``class_id``, ``n``) dealt to tasks that hold at most about ``limit`` of ``load``.
+
+    A gathering that is larger is cut into blocks, and each member goes to every
+    pair of blocks with its own. Gatherings of one member are left out.
+    """
+    blocks = gathered.groupBy("hub").agg(F.ceil(F.sum(load) * 2 / limit).cast("int").alias("blocks"), F.count("*").alias("met"))
+    placed = gathered.join(blocks.where("met > 1"), "hub")
+    block = F.pmod(F.xxhash64("class_id"), "blocks").cast("int")
+    placed = placed.select("hub", "class_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return placed.select("hub", "class_id", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"))
+
+
+def _sorted_sets(table: pa.Table, column: str) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    table = table.sort_by([("n", "ascending"), ("class_id", "ascending")]).combine_chunks()
+    lengths = pc.list_value_length(table[column]).to_numpy()
+    return table, table["n"].to_numpy(), lengths.astype(np.int64), table[column].combine_chunks().flatten().to_numpy()
+
+
+def _as_links(table: pa.Table, root: np.ndarray) -> pa.Table:
+    """Every member that is not the first of its component, with the first one."""
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    ids = table["class_id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(root[moved]))})
+
+
+def _plausible(gathered: DataFrame, members: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Links that are possible within each gathering as far as the prefixes tell, as in ``_verified``.
+
+    The set whose prefix ends first in the order of all shingles can share no more
+    than the shingles common to both prefixes and all that follow its own prefix.
+    """
+
+    def screen(table: pa.Table) -> pa.Table:
+        table, sizes, lengths, values = _sorted_sets(table, "prefix")
+        last = values.view(np.uint64)[np.cumsum(lengths) - 1]
+
+        def may_link(own: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+            rest = np.where(last[others] <= last[own], sizes[others] - lengths[others], sizes[own] - lengths[own])
+            return (common > 0) & ((100 + percent) * (common + rest) >= percent * (sizes[own] + sizes[others]))
+
+        root = spanning_links(sizes, lengths, values, percent, may_link)
+        return _as_links(table, root)
+
+    kind = members.schema["class_id"].dataType.simpleString()
+    prefix_length = F.col("n") * (100 - percent) / 100 + 1
+    placed = _in_blocks(gathered, prefix_length, limit).join(members.select("class_id", "n", "prefix"), "class_id")
+    return placed.groupBy("hub", "first_block", "second_block").applyInArrow(screen, f"a {kind}, b {kind}")
+
+
+def _verified(gathered: DataFrame, members: DataFrame, percent: int, limit: int) -> DataFrame:
     """Links within each gathering, as (class, first class of its component)."""
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n", "ascending"), ("class_id", "ascending")])
-        values = table["shingles"].combine_chunks().flatten().to_numpy()
-        root = spanning_links(table["n"].to_numpy(), values, percent)
-        ids = table["class_id"].combine_chunks()
-        moved = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(root[moved]))})
+        table, sizes, lengths, values = _sorted_sets(table, "shingles")
+
+        def similar(own: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+            return 100 * common >= percent * (sizes[own] + sizes[others] - common)
 
-    kind = gathered.schema["class_id"].dataType.simpleString()
-    return gathered.groupBy("hub", "first_block", "second_block").applyInArrow(verify, f"a {kind}, b {kind}")
+        root = spanning_links(sizes, lengths, values, percent, similar)
+        return _as_links(table, root)
+
+    kind = members.schema["class_id"].dataType.simpleString()
+    placed = _in_blocks(gathered, F.col("n"), limit).join(members.select("class_id", "n", "shingles"), "class_id")
+    return placed.groupBy("hub", "first_block", "second_block").applyInArrow(verify, f"a {kind}, b {kind}")
 
 
 def link_similar_documents(
@@ -180,8 +235,8 @@ def link_similar_documents(
     own = holders.agg(F.min("digest").alias("digest"), F.max("digest").alias("last")).where("digest = last")
     own = own.groupBy("digest").agg(F.count("*").alias("own"))
     spare = F.col("n") - F.ceil(F.lit(percent) * F.col("n") / 100)
-    candidates = classes.join(own, "digest", "left").where(F.coalesce("own", F.lit(0)) <= spare).select("class_id", "digest")
-    members = _members(texts.join(candidates, texts.doc_id == candidates.class_id).select("class_id", "digest", "text"), width, percent)
+    candidates = classes.join(own, "digest", "left").where(F.coalesce("own", F.lit(0)) <= spare).select("class_id")
+    members = _members(texts, candidates, width, percent)
     members = stored(members.withColumn("prefix_digest", F.xxhash64("n", "prefix")), "shingle-members")
 
     groups = members.groupBy("n", "prefix_digest").agg(F.min("class_id").alias("group_id"), F.count("*").alias("size"), F.any_value("prefix").alias("prefix"))
@@ -193,14 +248,12 @@ def link_similar_documents(
     gatherings = meeting.join(hubs, ["shingle", "range"]).select("hub", "group_id").distinct()
 
     named = groups.select("n", "prefix_digest", "group_id").join(gatherings, "group_id")
-    loads = stored(members.select("class_id", "n", "prefix_digest").join(named, ["n", "prefix_digest"]).select("hub", "class_id", "n"), "gatherings")
-    blocks = loads.groupBy("hub").agg(F.ceil(F.sum("n") * 2 / block_shingles).cast("int").alias("blocks"), F.count("*").alias("met")).where("met > 1")
-    placed = loads.select("hub", "class_id").join(blocks, "hub")
-    block = F.pmod(F.xxhash64("class_id"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("hub", "class_id", block.alias("block"), other)
-    placed = placed.select("hub", "class_id", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"))
-    links = _verified(placed.join(members.select("class_id", "n", "shingles"), "class_id"), percent)
+    met = members.select("class_id", "n", "prefix_digest").join(named, ["n", "prefix_digest"]).select("hub", "class_id", "n")
+    # Gatherings that overlap become one, so each set travels to its verification once.
+    plausible = connected_components(_plausible(stored(met, "gatherings"), members, percent, block_shingles))
+    plausible = plausible.select(F.col("component").alias("hub"), F.col("node").alias("class_id"))
+    plausible = stored(plausible.join(members.select("class_id", "n"), "class_id"), "plausible-gatherings")
+    links = _verified(plausible, members, percent, block_shingles)
 
     components = connected_components(links)
     linked = classes.join(components, classes.class_id == components.node, "left").where("copies > 1 or component is not null")
