@@ -119,13 +119,9 @@ def filter_valid_events(raw: DataFrame, on_error: str = "quarantine") -> DataFra
     """
     out = classify_events(raw)
     if on_error == "fail":
-        out = out.withColumn(
-            "reject_reason",
-            F.when(
-                F.col("reject_reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("rejected audit record: "), F.col("reject_reason"))),
-            ),
-        )
+        # In a filter, so that it also runs when no column of the result is read.
+        error = F.raise_error(F.concat(F.lit("rejected audit record: "), F.col("reject_reason")))
+        out = out.where(F.when(F.col("reject_reason").isNotNull(), error.cast("boolean")).otherwise(True))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     return out

@@ -26,8 +26,8 @@ MALFORMED = "malformed"
 BAD_FIELD = "bad_field"
 
 # Standard, padded base64: the RFC 4648 alphabet, length a multiple of four.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-DIGITS = r"^[0-9]+$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+DIGITS = r"^[0-9]+\z"
 
 RECORD_FIELDS = ("ID", "EVENTTIMESTAMP", "SOURCEIPADDRESS", "OCCURRENCE", "SCORE")
 TABLE_COLUMNS = ("id", "timestamp", "sourceIPAddress", "count", "detectedOnTimestamp", "anomalyScore")
@@ -135,11 +135,15 @@ def anomaly_stream_records(scored: DataFrame, rule_name: str = DEFAULT_RULE) ->
 
 
 def unnest_envelope(deliveries: DataFrame) -> DataFrame:
-    """One row per element of each delivered batch's ``Records`` array, with its 0-based position."""
+    """One row per element of each delivered batch's ``Records`` array, with its 0-based position.
+
+    Elements are taken as JSON text first and parsed one by one, so an element that
+    is not a record gives a row without data and leaves its neighbours alone.
+    """
     env = F.from_json(F.col("body"), schemas.DELIVERY_ENVELOPE_SCHEMA, ev.JSON_OPTIONS)
-    exploded = deliveries.select(
-        "batch_id", "delivered_at", F.posexplode(env.getField("Records")).alias("position", "rec")
-    )
+    elements = deliveries.select("batch_id", "delivered_at", F.posexplode(env.getField("Records")).alias("position", "text"))
+    record = F.from_json("text", schemas.DELIVERED_RECORD_SCHEMA, ev.JSON_OPTIONS)
+    exploded = elements.select("batch_id", "delivered_at", "position", record.alias("rec"))
     return exploded.select(
         "batch_id",
         "delivered_at",

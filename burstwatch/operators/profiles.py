@@ -213,21 +213,18 @@ def sample_events_per_flagged_window(
 ) -> DataFrame:
     """Up to ``per_group`` example raw events for each flagged (window, address) group.
 
-    Every group's first ``per_group`` rows (by sequence number) are picked with
-    ``row_number() <= n``, which Spark limits inside each task before the
-    shuffle, so a hot group never moves more than ``n`` rows per task. Only
-    those few rows per group are then matched with the flagged groups, which
-    come from a separate count; the raw events themselves are never joined.
+    The flagged groups come from a count over two narrow columns. Only events of
+    these groups are ranked, and ``row_number() <= n`` limits them inside each task
+    before the shuffle, so a hot group never moves more than ``n`` rows per task.
     """
     tagged = win.assign_tumbling_window(valid.select("arrival_ts", "source_ip", "shard_id", "seq", "value"))
     w = Window.partitionBy("window_start", "source_ip").orderBy("seq", "shard_id", "arrival_ts")
-    sample = tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group)
     flagged = (
         tagged.groupBy("window_start", "source_ip").agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") > threshold)
     )
-    return sample.join(flagged.select("window_start", "source_ip"), ["window_start", "source_ip"], "left_semi").select(
-        "window_start", "source_ip", "seq", "value"
-    )
+    theirs = tagged.join(flagged.select("window_start", "source_ip"), ["window_start", "source_ip"], "left_semi")
+    sample = theirs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group)
+    return sample.select("window_start", "source_ip", "seq", "value")
 
 
 def arrival_lag_report(events: DataFrame) -> DataFrame:

@@ -58,6 +58,10 @@ FROM anomaly_deliveries
 """
 
 
+#: Of rows with one key, the last in this order counts.
+DELIVERY_ORDER = ["delivered_at", "batch_id", "position"]
+
+
 def _latest_per_key(rows: DataFrame, key: list[str], order: list[Column | str], columns: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
@@ -77,17 +81,21 @@ def latest_rows(rows: DataFrame, key: list[str], order: list[Column | str]) -> D
     return _latest_per_key(rows, key, order, TABLE_COLUMNS)
 
 
-def persist_anomalies(deliveries: DataFrame, write_clock: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def persist_anomalies(
+    deliveries: DataFrame, write_clock: Column | None = None, keep_order: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Delivered batches to table rows, plus the rejected records.
 
     Good records become rows stamped with the write clock (default: the batch's
     ``delivered_at``). Rows sharing ``(id, timestamp)`` collapse to the latest
     delivery, then the larger ``batch_id``, then the later position. Rejects keep
-    ``batch_id``, ``position`` and the reason.
+    ``batch_id``, ``position`` and the reason. ``keep_order`` keeps the three columns
+    that decide, for rows that will meet those of other deliveries later.
     """
     parsed = rec.read_delivered_records(deliveries)
     rows = rec.build_table_row(parsed, write_clock)
-    table = _latest_per_key(rows, KEY, ["delivered_at", "batch_id", "position"], TABLE_COLUMNS)
+    columns = [*TABLE_COLUMNS, *DELIVERY_ORDER] if keep_order else TABLE_COLUMNS
+    table = _latest_per_key(rows, KEY, DELIVERY_ORDER, columns)
     rejects = parsed.where(F.col("parse_error").isNotNull()).select(
         "batch_id", "position", F.col("parse_error").alias("reason")
     )

@@ -69,11 +69,14 @@ def unique_view_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex}"
 
 
-def register_flat_events_view(flat_raw: DataFrame, prefix: str = "flat_events") -> str:
+def register_flat_events_view(
+    flat_raw: DataFrame, columns: tuple[str, ...] = ("sourceIPAddress", "awsRegion"), prefix: str = "flat_events"
+) -> str:
     """Expose valid flat events as a temporary view under a session-unique name.
 
-    The view has ``arrival_ts``, ``sourceIPAddress`` and ``awsRegion``; a fresh
-    name means it can never replace a table someone else registered.
+    The view has ``columns``, by default ``sourceIPAddress`` and ``awsRegion``
+    (``arrival_ts`` can be added); a fresh name means it can never replace a table
+    someone else registered. Drop it once the statement over it is made.
     """
     parsed = ev.project_ip_region(flat_raw).select(
         "arrival_ts",
@@ -81,20 +84,24 @@ def register_flat_events_view(flat_raw: DataFrame, prefix: str = "flat_events")
         F.col("aws_region").alias("awsRegion"),
     )
     name = unique_view_name(prefix)
-    parsed.createOrReplaceTempView(name)
+    parsed.select(*columns).createOrReplaceTempView(name)
     return name
 
 
 def detect_anomalies_sql(spark: SparkSession, flat_raw: DataFrame, threshold: int = win.SQL_THRESHOLD) -> DataFrame:
     """SQL detector: per 30 s arrival window, addresses with more than ``threshold`` flat events."""
-    view = register_flat_events_view(flat_raw)
-    return spark.sql(SQL_WINDOW_DETECTOR.format(view=view), args={"threshold": int(threshold)})
+    view = register_flat_events_view(flat_raw, ("arrival_ts", "sourceIPAddress", "awsRegion"))
+    result = spark.sql(SQL_WINDOW_DETECTOR.format(view=view), args={"threshold": int(threshold)})
+    spark.catalog.dropTempView(view)
+    return result
 
 
 def sql_over_events(spark: SparkSession, flat_raw: DataFrame, threshold: int = win.SQL_THRESHOLD) -> DataFrame:
     """The SQL path's whole-input statement: addresses with more than ``threshold`` events."""
     view = register_flat_events_view(flat_raw)
-    return spark.sql(SQL_TOTAL_DETECTOR.format(view=view), args={"threshold": int(threshold)})
+    result = spark.sql(SQL_TOTAL_DETECTOR.format(view=view), args={"threshold": int(threshold)})
+    spark.catalog.dropTempView(view)
+    return result
 
 
 def preview(scored: DataFrame, rows: int = 10) -> DataFrame:
@@ -118,6 +125,11 @@ def run_filter_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.filter_valid_events(raw).select("shard_id", "seq", "arrival_ts", "source_ip", "reject_reason")
 
 
+def run_parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record with its full nested event; null where the text is not one JSON object."""
+    return ev.parse_events(read_table(spark, tables_dir, "audit_stream")).select("shard_id", "seq", "arrival_ts", "event")
+
+
 def run_extract_source_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows with their exact-text address."""
     raw = read_table(spark, tables_dir, "audit_stream")

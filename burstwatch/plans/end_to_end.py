@@ -9,6 +9,8 @@ input rewrites the same keys and leaves the table unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from burstwatch import schemas
@@ -40,9 +42,12 @@ def end_to_end_detection(
 
     scored, rejects = detect.detect_with_rejects(raw)
     sinks.write_quarantine(rejects, quarantine_path)
-    sinks.write_anomaly_stream(rec.anomaly_stream_records(scored, rule_name), stream_path)
+    # Each run publishes to a folder of its own and stores only that, so a rerun
+    # with corrected input replaces earlier counts and reads no history.
+    run_path = f"{stream_path}/run={uuid.uuid4().hex}"
+    sinks.write_anomaly_stream(rec.anomaly_stream_records(scored, rule_name), run_path)
 
-    published = spark.read.schema("key STRING, value STRING, ordering_hint STRING").json(stream_path)
+    published = spark.read.schema("key STRING, value STRING, ordering_hint STRING").json(run_path)
     new_rows = at.records_to_table_rows(published)
     current = sinks.read_table_snapshot(spark, table_root, schemas.ANOMALY_TABLE)
     if current is None:

@@ -32,7 +32,7 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     is ignored. The latest review counts (ties: larger ``verdict_id``), and
     ``reviews`` counts every usable review of the pair.
     """
-    norm = verdicts.withColumn("_v", F.lower(F.trim(F.col("verdict")))).where(F.col("_v").isin(*VERDICTS))
+    norm = verdicts.withColumn("_v", F.lower(F.regexp_replace("verdict", r"^\s+|\s+\z", ""))).where(F.col("_v").isin(*VERDICTS))
     best = norm.groupBy("source_ip", "window_start").agg(
         F.max(F.struct("reviewed_at", "verdict_id", "_v")).alias("_best"), F.count(F.lit(1)).alias("reviews")
     )

@@ -165,12 +165,10 @@ ANOMALY_RECORD_NUMBERS_SCHEMA = _s(
     ("EVENTTIMESTAMP", T.LongType()), ("OCCURRENCE", T.LongType()), ("SCORE", T.LongType())
 )
 
-DELIVERY_ENVELOPE_SCHEMA = _s(
-    ("Records", T.ArrayType(_s(
-        ("kinesis", _s(("partitionKey", _STR), ("sequenceNumber", _STR), ("data", _STR),
-                       ("approximateArrivalTimestamp", _STR))),
-        ("eventID", _STR),
-    ))),
+DELIVERY_ENVELOPE_SCHEMA = _s(("Records", T.ArrayType(_STR)))
+DELIVERED_RECORD_SCHEMA = _s(
+    ("kinesis", _s(("partitionKey", _STR), ("sequenceNumber", _STR), ("data", _STR), ("approximateArrivalTimestamp", _STR))),
+    ("eventID", _STR),
 )
 
 # Output of the address detector, and the same without the score.

@@ -5,7 +5,8 @@ and validated record by record. Good rows go to the anomaly table folder and
 rejected records (with batch id, position and reason) to a quarantine folder,
 both under a ``micro_batch=`` folder named by the micro-batch id, so a replayed
 micro-batch replaces its own files. Readers resolve the table to one row per
-``(id, timestamp)``, the row from the latest micro-batch winning.
+``(id, timestamp)``: the latest delivery wins, then the larger batch id, then the
+later position, in whatever order the files arrived.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def start_persist_stream(
     deliveries = spark.readStream.schema(schemas.ANOMALY_DELIVERIES).parquet(deliveries_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = at.persist_anomalies(batch)
+        rows, rejects = at.persist_anomalies(batch, keep_order=True)
         rows.write.mode("overwrite").parquet(f"{table_path}/micro_batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
 
@@ -42,4 +43,4 @@ def start_persist_stream(
 def read_anomaly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The table as of the last committed micro-batch: one row per ``(id, timestamp)``."""
     rows = spark.read.parquet(table_path)
-    return at.latest_rows(rows, at.KEY, ["micro_batch"])
+    return at.latest_rows(rows, at.KEY, at.DELIVERY_ORDER)
