@@ -113,35 +113,36 @@ def spanning_links(sizes: np.ndarray, lengths: np.ndarray, values: np.ndarray, p
     has reached yet; ``linked(own, others, common)`` judges by the elements in common.
     """
     codes = np.unique(values, return_inverse=True)[1]
-    marked = np.zeros(len(values) + 1, bool)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
+    # The sets with element c are holders[first[c]:first[c + 1]].
+    holders = np.repeat(np.arange(len(sizes)), lengths)[np.argsort(codes, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(codes))])
     root = np.full(len(sizes), -1)
-    left, left_codes, left_bounds = np.arange(len(sizes)), codes, bounds
+    left, reached = len(sizes), 0
     for seed in range(len(sizes)):
         if root[seed] >= 0:
             continue
         root[seed] = seed
+        reached += 1
         waiting = [seed]
         while waiting:
             own = waiting.pop()
-            low = np.searchsorted(sizes[left], -(-percent * sizes[own] // 100))
-            high = np.searchsorted(sizes[left], 100 * sizes[own] // percent, side="right")
-            if low >= high:
-                continue
+            low = np.searchsorted(sizes, -(-percent * sizes[own] // 100))
+            high = np.searchsorted(sizes, 100 * sizes[own] // percent, side="right")
             mine = codes[bounds[own] : bounds[own + 1]]
-            marked[mine] = True
-            shared = np.concatenate([[0], np.cumsum(marked[left_codes[left_bounds[low] : left_bounds[high]]])])
-            marked[mine] = False
-            edges = left_bounds[low : high + 1] - left_bounds[low]
-            others = left[low:high]
-            new = others[linked(own, others, shared[edges[1:]] - shared[edges[:-1]]) & (root[others] < 0)]
+            counts = first[mine + 1] - first[mine]
+            met = holders[np.repeat(first[mine] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+            common = np.bincount(met[(met >= low) & (met < high)] - low)
+            others = np.flatnonzero(common)
+            common, others = common[others], others + low
+            new = others[linked(own, others, common) & (root[others] < 0)]
             root[new] = seed
+            reached += len(new)
             waiting.extend(new.tolist())
-            if np.count_nonzero(root[left] >= 0) * 4 > len(left):  # drop what has been reached, now and then
-                stay = root[left] < 0
-                left_codes = left_codes[np.repeat(stay, lengths[left])]
-                left = left[stay]
-                left_bounds = np.concatenate([[0], np.cumsum(lengths[left])])
+            if reached * 4 > left:  # drop what has been reached, now and then
+                stay = root[holders] < 0
+                holders, first = holders[stay], np.concatenate([[0], np.cumsum(stay)])[first]
+                left, reached = left - reached, 0
     return root
 
 
