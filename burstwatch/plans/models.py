@@ -26,6 +26,7 @@ from burstwatch.session import checkpoint_root, run_folder
 from burstwatch.sources.tables import read_table
 
 FEATURES = ["hits", "distinct_event_names", "distinct_accounts", "distinct_user_agents", "read_only_share"]
+OUTLIER_COLUMNS = ["window_start", "source_ip", *FEATURES, "outlier_score"]
 TEST_FROM = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
 
 
@@ -58,7 +59,7 @@ def _nearest(centres: list[list[float]]):
     return cluster, best
 
 
-def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster addresses into ``k`` behaviour groups; returns ``source_ip, cluster, distance``.
 
     Spark ML's k-means (k-means|| start) finds the clusters; a few more Lloyd
@@ -75,7 +76,8 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(points)
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    moved = float("inf")
+    while moved > 1e-12:
         cluster, distance = _nearest(centres)
         assigned = points.withColumn("cluster", cluster).withColumn("distance", distance)
         means = assigned.groupBy("cluster").agg(*[F.avg(f"x{j}").alias(f"m{j}") for j in range(3)]).collect()
@@ -90,8 +92,6 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_rounds:
                 updated[idx] = [float(row[f"x{j}"]) for j in range(3)]
         moved = max(abs(a - b) for c0, c1 in zip(centres, updated) for a, b in zip(c0, c1))
         centres = updated
-        if moved <= 1e-12 and not empty:
-            break
     cluster, distance = _nearest(centres)
     out = points.select("source_ip", cluster.cast("int").alias("cluster"), distance.cast("double").alias("distance"))
     return out
@@ -199,6 +199,8 @@ def unsupervised_window_outliers(features: DataFrame, cutoff_quantile: float = 0
     stats = feats.agg(
         *[F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(c) for c in model_cols]
     ).first()
+    if stats["l_hits"] is None:  # no windows at all
+        return feats.withColumn("outlier_score", F.lit(0.0)).select(*OUTLIER_COLUMNS)
     scaled = []
     for c in model_cols:
         q1, med, q3 = (float(v) for v in stats[c])
@@ -209,15 +211,14 @@ def unsupervised_window_outliers(features: DataFrame, cutoff_quantile: float = 0
     cut = float(q[1]) + iqr_factor * (float(q[1]) - float(q[0]))
     if not math.isfinite(cut):
         cut = float("inf")
-    return scored.where(F.col("outlier_score") > F.lit(cut)).select(
-        "window_start", "source_ip", "hits", "distinct_event_names", "distinct_accounts", "distinct_user_agents",
-        "read_only_share", "outlier_score",
-    )
+    return scored.where(F.col("outlier_score") > F.lit(cut)).select(*OUTLIER_COLUMNS)
 
 
 def run_unsupervised_window_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusual windows from several features together, without labels."""
-    return unsupervised_window_outliers(window_feature_table(read_table(spark, tables_dir, "audit_stream")))
+    checkpoint_root(spark)
+    features = window_feature_table(read_table(spark, tables_dir, "audit_stream")).checkpoint()
+    return unsupervised_window_outliers(features)
 
 
 def run_kmeans_ip_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

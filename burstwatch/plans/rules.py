@@ -10,6 +10,8 @@ rule's windows together.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,17 +22,10 @@ from burstwatch.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["rule_id", "rule_name", "window_start", "window_end", "key_value", "hits", "flagged"]
 
-# Rules are configuration read on the driver and broadcast as a small table; a
-# rule table beyond this size is refused rather than silently broadcast.
-MAX_RULES = 10_000
-
 
 def enabled_rules(rules_df: DataFrame) -> list[dict]:
-    """The enabled rules as dictionaries; at most ``MAX_RULES`` of them."""
-    rows = rules_df.where(F.col("enabled")).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled detection rules; split the rule table")
-    return [r.asDict() for r in rows]
+    """The enabled rules as dictionaries."""
+    return [r.asDict() for r in rules_df.where(F.col("enabled")).collect()]
 
 
 def _merged_key_schema(paths: list[tuple[str, ...]]) -> T.StructType:
@@ -60,10 +55,20 @@ def _key_column(parsed: str, path: tuple[str, ...]):
 
 
 def counts_for_rules(raw: DataFrame, rules: list[dict]) -> DataFrame:
-    """Counts per (rule, window, key) for rules that all read ``raw``."""
+    """Counts per (rule, window, key) for rules that all read ``raw``.
+
+    Events are counted per set of windows that holds them before the counts are
+    copied into each window. A key path that runs through another rule's key is
+    parsed separately, because one parse reads a field either as text or by parts.
+    """
     if not rules:
         raise ValueError("no rules given")
     paths = [tuple(r["key_path"].split(".")) for r in rules]
+    layers: dict[int, list[dict]] = {}
+    for rule, path in zip(rules, paths):
+        layers.setdefault(sum(path[:i] in paths for i in range(1, len(path))), []).append(rule)
+    if len(layers) > 1:
+        return reduce(DataFrame.unionByName, [counts_for_rules(raw, layer) for layer in layers.values()])
     parsed = ev.with_parsed_json(raw, F.col("value"), _merged_key_schema(paths))
     per_rule = []
     for r, path in zip(rules, paths):
@@ -80,10 +85,10 @@ def counts_for_rules(raw: DataFrame, rules: list[dict]) -> DataFrame:
                 ),
             )
         )
-    assigned = parsed.select(F.explode(F.filter(F.array(*per_rule), lambda x: x.isNotNull())).alias("r")).select(
-        "r.rule_id", "r.key_value", F.explode("r.starts").alias("start_s")
-    )
-    return assigned.groupBy("rule_id", "start_s", "key_value").agg(F.count(F.lit(1)).alias("hits"))
+    assigned = parsed.select(F.explode(F.filter(F.array(*per_rule), lambda x: x.isNotNull())).alias("r")).select("r.*")
+    counted = assigned.groupBy("rule_id", "key_value", "starts").agg(F.count(F.lit(1)).alias("events"))
+    windows = counted.select("rule_id", "key_value", F.explode("starts").alias("start_s"), "events")
+    return windows.groupBy("rule_id", "start_s", "key_value").agg(F.sum("events").alias("hits"))
 
 
 def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
@@ -96,12 +101,8 @@ def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame])
             raise KeyError(f"rule {r['rule_name']} reads unknown source {r['source_table']}")
         by_source.setdefault(r["source_table"], []).append(r)
     schema = "rule_id INT, rule_name STRING, window_seconds INT, threshold BIGINT, emit STRING"
-    # At most MAX_RULES rows of configuration, so broadcasting them is safe.
-    meta = F.broadcast(
-        spark.createDataFrame(
-            [(int(r["rule_id"]), r["rule_name"], int(r["window_seconds"]), int(r["threshold"]), r["emit"]) for r in rules],
-            schema,
-        )
+    meta = spark.createDataFrame(
+        [(int(r["rule_id"]), r["rule_name"], int(r["window_seconds"]), int(r["threshold"]), r["emit"]) for r in rules], schema
     )
     parts = [counts_for_rules(sources[name], rs) for name, rs in by_source.items()]
     if not parts:
@@ -148,10 +149,7 @@ def rule_burst_episodes(rules_df: DataFrame, sources: dict[str, DataFrame]) -> D
     counts = windowed_counts_by_rule(rules_df, sources).where(F.col("flagged"))
     spark = rules_df.sparkSession
     rules = enabled_rules(rules_df)
-    # At most MAX_RULES rows of configuration, so broadcasting them is safe.
-    slides = F.broadcast(
-        spark.createDataFrame([(int(r["rule_id"]), int(r["slide_seconds"])) for r in rules] or [(0, 1)], "rule_id INT, slide_seconds INT")
-    )
+    slides = spark.createDataFrame([(int(r["rule_id"]), int(r["slide_seconds"])) for r in rules], "rule_id INT, slide_seconds INT")
     flagged = counts.join(slides, "rule_id")
     idx = F.floor(F.unix_seconds("window_start") / F.col("slide_seconds"))
     w = Window.partitionBy("rule_id", "key_value").orderBy("window_start")

@@ -80,3 +80,8 @@ def test_same_model_same_scores(spark, mid_dir):
         key = (r.hits, r.distinct_event_names, r.distinct_accounts, r.distinct_user_agents, r.read_only_share)
         by_features[key].add(r.score)
     assert all(len(v) == 1 for v in by_features.values())
+
+
+def test_no_windows_no_outliers(spark, mid_dir):
+    features = models.window_feature_table(read_table(spark, mid_dir, "audit_stream").where("false"))
+    assert models.unsupervised_window_outliers(features).collect() == []
