@@ -59,7 +59,7 @@ def _prefix(n: int, percent: int) -> int:
 
 def _sketch(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document the size and digest of its set, and the set's share of the sampled fingerprints."""
-    below = np.uint64(min(1.0, 2.5 * (1 - percent / 100)) * (2**64 - 2**12))
+    below = np.uint64(min(1.0, 2 * (1 - percent / 100)) * (2**64 - 2**12))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,12 +227,15 @@ def link_similar_documents(
     keep a row each. Other columns are ignored.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), "text")
-    sketch = stored(_sketch(texts, width, percent), "shingle-sketch")
-    known = sketch.where("n_shingles > 0 and doc_id is not null")
+    # The samples are cut from the texts a second time: stored, they would fill more disk than all else here.
+    sampled = _sketch(texts, width, percent)
+    sketch = stored(sampled.drop("sample"), "shingle-sketch")
+    some = "n_shingles > 0 and doc_id is not null"
+    known = sketch.where(some)
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.min("n_shingles").alias("n"), F.count("*").alias("copies"))
     classes = stored(classes, "shingle-classes")
 
-    holders = known.select("digest", F.explode("sample").alias("shingle")).groupBy("shingle")
+    holders = sampled.where(some).select("digest", F.explode("sample").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.min("digest").alias("digest"), F.max("digest").alias("last")).where("digest = last")
     own = own.groupBy("digest").agg(F.count("*").alias("own"))
     spare = F.col("n") - F.ceil(F.lit(percent) * F.col("n") / 100)
