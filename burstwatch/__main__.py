@@ -1,6 +1,6 @@
 """Command line for the three jobs, for ``spark-submit`` or ``python -m burstwatch``.
 
-    python -m burstwatch detect APP INPUT ENDPOINT REGION OUTPUT [--checkpoint DIR] [--drain]
+    python -m burstwatch detect APP INPUT ENDPOINT REGION OUTPUT [--checkpoint DIR] [--start-at TIME] [--drain]
     python -m burstwatch detect-sql TABLES_DIR OUTPUT
     python -m burstwatch persist DELIVERIES TABLE_ROOT [--quarantine DIR]
 
@@ -14,11 +14,18 @@ use them. Without ``--drain`` it runs one-second micro-batches until stopped.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from burstwatch.session import build_session
 
 
+def _instant(text: str) -> dt.datetime:
+    """An ISO 8601 time; UTC unless it names an offset."""
+    at = dt.datetime.fromisoformat(text)
+    return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+
+
 def _detect(args) -> int:
     from burstwatch.streaming import detector
 
@@ -26,8 +33,8 @@ def _detect(args) -> int:
     checkpoint = args.checkpoint or f"{args.output.rstrip('/')}/_checkpoint"
     paths = detector.DetectorPaths(source=args.input, checkpoint=checkpoint, output=args.output)
     queries = [
-        detector.start_stream_detector(spark, paths, drain=args.drain, preview_rows=10),
-        detector.start_quarantine(spark, paths, drain=args.drain),
+        detector.start_stream_detector(spark, paths, drain=args.drain, preview_rows=10, start_at=args.start_at),
+        detector.start_quarantine(spark, paths, drain=args.drain, start_at=args.start_at),
     ]
     for q in queries:
         q.awaitTermination()
@@ -76,6 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("region", help="stream region (kept for connector deployments)")
     d.add_argument("output", help="folder for windows, anomaly records and quarantine")
     d.add_argument("--checkpoint", help="checkpoint folder (default: OUTPUT/_checkpoint)")
+    d.add_argument("--start-at", type=_instant, help="skip records that arrived before this ISO 8601 time (default: read all)")
     d.add_argument("--drain", action="store_true", help="process available input and stop")
     d.add_argument("--flush", action="store_true", help="with --drain: emit still-open windows at the end")
     d.set_defaults(run=_detect)

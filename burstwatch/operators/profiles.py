@@ -106,11 +106,9 @@ def burst_episodes(
 def first_seen_ips(valid: DataFrame) -> DataFrame:
     """Per UTC day: distinct active addresses and those whose first arrival falls that day."""
     active = valid.select(utc_date("arrival_ts").alias("day"), "source_ip").distinct()
-    first = active.groupBy("source_ip").agg(F.min("day").alias("day"))
-    active_n = active.groupBy("day").agg(F.count(F.lit(1)).alias("active_ips"))
-    new_n = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_ips"))
-    return active_n.join(new_n, "day", "left").select(
-        "day", "active_ips", F.coalesce(F.col("new_ips"), F.lit(0)).cast("bigint").alias("new_ips")
+    first_day = F.min("day").over(Window.partitionBy("source_ip"))
+    return active.withColumn("is_new", F.col("day") == first_day).groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_ips"), F.count_if("is_new").alias("new_ips")
     )
 
 

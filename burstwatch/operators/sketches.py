@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.timecols import utc_minute
 from burstwatch.operators import windows as win
+from burstwatch.session import checkpointed
 
 # 1% relative standard error: 5% is five standard errors away.
 DISTINCT_RSD = 0.01
@@ -31,12 +32,11 @@ def heavy_hitters(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Addresses with at least ``min_share`` of all valid events, with their event counts.
 
     Counting per address is a partial-then-final aggregate whose state spills,
-    so no task has to hold all addresses. The total is a scalar subquery,
-    evaluated once and compared as a constant, without a join. The counts are
-    exact, which is within any error bound.
+    so no task has to hold all addresses. The counts are written once, and the total
+    is their sum. They are exact, which is within any error bound.
     """
-    counts = valid.groupBy("source_ip").agg(F.count(F.lit(1)).alias("est_hits"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    counts = checkpointed(valid.groupBy("source_ip").agg(F.count(F.lit(1)).alias("est_hits")))
+    total = counts.select(F.sum("est_hits")).scalar()
     return counts.where(F.col("est_hits") >= F.lit(min_share) * total)
 
 

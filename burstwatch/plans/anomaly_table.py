@@ -18,6 +18,7 @@ from burstwatch.functions import records as rec
 from burstwatch.functions.timecols import utc_date_of_epoch_seconds
 from burstwatch.operators import windows as win
 from burstwatch.plans import detect
+from burstwatch.session import checkpointed
 from burstwatch.sources.tables import read_table
 
 TABLE_COLUMNS = list(rec.TABLE_COLUMNS)
@@ -109,9 +110,10 @@ def upsert_anomaly_table(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     keys, and the new rows are appended. The stored table is never shuffled for
     a merge when the new keys are small enough for Spark to broadcast at run
     time (adaptive execution measures them); otherwise both sides are shuffled
-    on the key once. Applying the same new rows twice gives the same table.
+    on the key once. The new rows are computed once, for the join and the union.
+    Applying the same new rows twice gives the same table.
     """
-    fresh = _latest_per_key(new_rows.select(*TABLE_COLUMNS), KEY, [F.lit(0)], TABLE_COLUMNS)
+    fresh = checkpointed(_latest_per_key(new_rows.select(*TABLE_COLUMNS), KEY, [F.lit(0)], TABLE_COLUMNS))
     kept = store.select(*TABLE_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
     return kept.unionByName(fresh)
 

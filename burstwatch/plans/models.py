@@ -22,7 +22,7 @@ from burstwatch.functions import events as ev
 from burstwatch.operators import profiles
 from burstwatch.operators import windows as win
 from burstwatch.plans.review import label_pairs
-from burstwatch.session import checkpoint_root, run_folder
+from burstwatch.session import checkpoint_root, checkpointed, run_folder
 from burstwatch.sources.tables import read_table
 
 FEATURES = ["hits", "distinct_event_names", "distinct_accounts", "distinct_user_agents", "read_only_share"]
@@ -102,9 +102,13 @@ def kmeans_ip_profiles(valid: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 # ---------------------------------------------------------------------------
 
 
-def window_feature_table(raw: DataFrame) -> DataFrame:
-    """Per (window, address) features used by the verdict model."""
-    return profiles.window_features(ev.profile_events(raw))
+def window_feature_table(raw: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per (window, address) features used by the verdict model, of all groups or only those in ``pairs``."""
+    events = ev.profile_events(raw)
+    if pairs is not None:
+        theirs = pairs.select("source_ip", "window_start")
+        events = win.assign_tumbling_window(events).join(theirs, ["source_ip", "window_start"], "left_semi")
+    return profiles.window_features(events)
 
 
 def _model_pipeline() -> Pipeline:
@@ -133,6 +137,7 @@ def train_window_classifier(
     labelled = _with_model_inputs(features.join(labels, ["source_ip", "window_start"], "inner")).withColumn(
         "split", F.when(F.col("window_start") >= F.lit(test_from), F.lit("test")).otherwise(F.lit("train"))
     )
+    labelled = checkpointed(labelled)  # fitting reads it many times
     train = labelled.where(F.col("split") == "train")
     model = _model_pipeline().fit(train)
     if model_path:
@@ -156,9 +161,10 @@ def score_windows(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def run_train_window_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict model learned from analyst reviews, with held-out scores; the model is saved."""
-    features = window_feature_table(read_table(spark, tables_dir, "audit_stream"))
+    verdicts = read_table(spark, tables_dir, "analyst_verdicts")
+    features = window_feature_table(read_table(spark, tables_dir, "audit_stream"), label_pairs(verdicts))
     model_path = f"{run_folder(spark, 'verdict-model')}/model"
-    _, scored = train_window_classifier(features, read_table(spark, tables_dir, "analyst_verdicts"), model_path)
+    _, scored = train_window_classifier(features, verdicts, model_path)
     return scored
 
 

@@ -52,9 +52,14 @@ def label_pairs(verdicts: DataFrame) -> DataFrame:
 
 
 def detector_agreement(raw: DataFrame, verdicts: DataFrame, threshold: int = win.DEFAULT_THRESHOLD) -> DataFrame:
-    """Reviewed pairs per (verdict, detector score); a reviewed pair with no events scores 0."""
+    """Reviewed pairs per (verdict, detector score); a reviewed pair with no events scores 0.
+
+    Only events of reviewed pairs are counted.
+    """
     labels = label_pairs(verdicts)
-    groups = win.count_by_ip_window(ev.extract_source_ip(raw)).select(
+    events = win.assign_tumbling_window(ev.extract_source_ip(raw).select("arrival_ts", "source_ip"))
+    reviewed = events.join(labels.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_semi")
+    groups = win.count_by_ip_window(reviewed.select("arrival_ts", "source_ip")).select(
         "window_start", "source_ip", (F.col("hits") > threshold).cast("int").alias("score")
     )
     joined = labels.join(groups, ["source_ip", "window_start"], "left")

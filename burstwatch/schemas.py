@@ -141,6 +141,14 @@ PROFILE_SCHEMA = _s(
 # that the JSON type of its access key can be checked.
 ACCESS_KEY_SCHEMA = _s(("detail", _s(("sourceIPAddress", _STR), ("userIdentity", _STR))))
 
+# Variants keep the JSON type, for jobs that only accept JSON strings.
+_ANY = T.VariantType()
+ACCESS_KEY_ACTIVITY_SCHEMA = _s(
+    ("account", _STR),
+    ("detail", _s(("sourceIPAddress", _STR), ("readOnly", T.BooleanType()), ("userIdentity", _s(("accessKeyId", _ANY))))),
+)
+ACTION_SCHEMA = _s(("detail", _s(("eventSource", _ANY), ("eventName", _ANY), ("userIdentity", _s(("arn", _ANY))))))
+
 # What the analyst table needs.
 FLAT_TABLE_SCHEMA = _s(
     ("account", _STR),

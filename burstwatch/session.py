@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, for results that are read several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
