@@ -1,36 +1,30 @@
-"""Link nearly equal embeddings with a neighbour graph refined by NN-descent.
+"""Link nearly equal embeddings by comparing all vectors of a label, block by block.
 
 1. Equal vectors with equal labels become one node.
-2. Nodes are sorted along random projections; those that come close there are the
-   first neighbours. Only neighbours above the ``explore`` similarity are kept,
-   because others cannot lead to a link.
-3. Every round compares neighbours of neighbours and keeps each node's best. Lists
-   that hold nothing but links are saturated and may grow to twice their length.
-4. Links of the graph give connected components. A fixed number of probe nodes is
-   compared with all nodes; if too many of their links leave their component, more
-   projections are added and the rounds go on.
-5. Within each component every pair is compared in blocks, so link counts are
-   exact however short the lists are, and no list of all pairs is made.
+2. The nodes of a label are dealt into blocks, and each pair of blocks is compared
+   in full, so no link is missed however the vectors lie. A pair of blocks returns
+   one row per node, never a list of pairs: how many vectors the node links with
+   there, and the first node that it is connected with.
+3. The rows' sums are the link counts, and their connections give the components.
+
+The number of comparisons grows with the square of a label's distinct vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.llm.components import connected_components
 from burstwatch.llm.storage import stored
 
-PROJECTIONS = 8
-PLANES = 6
-REACH = 12
-LIST_LENGTH = 8
-PROBES = 256
-BLOCK_VECTORS = 2048
+#: Vectors compared at once, and from which a label is dealt into blocks.
+TILE = 2048
+#: Blocks of a label, until they would hold more than ``BLOCK_VALUES`` numbers each.
+BLOCKS = 8
+BLOCK_VALUES = 1 << 21
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -50,126 +44,54 @@ def _nodes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select("vec_id", "node"), nodes.withColumn("dims", F.size("embedding"))
 
 
-def _projected_neighbours(nodes: DataFrame, seed: int, explore: float) -> DataFrame:
-    """Pairs of nodes that stand close to each other along random projections."""
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch["dims"].to_numpy()
-            for d in np.unique(dims):
-                own = batch.filter(pa.array(dims == d))
-                unit = _matrix(own["embedding"])
-                draw = np.random.default_rng([seed, int(d)])
-                for k in range(PROJECTIONS):
-                    sides = unit @ draw.normal(size=(d, PLANES + 1))
-                    code = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES)) + (k << PLANES)
-                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(code), pa.array(sides[:, PLANES])], [*own.schema.names, "code", "place"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            before = table.slice(max(0, len(table) - REACH)).to_batches()[0] if len(table) else None
-            dims, node = table["dims"].to_numpy(), table["node"].to_numpy()
-            group = np.stack([table["label_key"].to_numpy(), table["code"].to_numpy(), dims])
-            for d in np.unique(dims):
-                at = np.flatnonzero(dims == d)
-                unit = _matrix(table["embedding"].combine_chunks().take(pa.array(at)))
-                for step in range(1, min(REACH, len(at) - 1) + 1):
-                    one, two = at[:-step], at[step:]
-                    cosine = np.einsum("ij,ij->i", unit[:-step], unit[step:])
-                    near = (cosine >= explore) & (group[:, one] == group[:, two]).all(axis=0) & (node[one] != node[two])
-                    yield pa.RecordBatch.from_arrays([pa.array(node[one][near]), pa.array(node[two][near]), pa.array(cosine[near])], ["a", "b", "cosine"])
-
-    given = nodes.select("node", F.xxhash64("label").alias("label_key"), "dims", "embedding")
-    kind = nodes.schema["embedding"].dataType.simpleString()
-    placed = given.mapInArrow(project, f"node bigint, label_key bigint, dims int, embedding {kind}, code bigint, place double")
-    order = ["label_key", "dims", "code", "place"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a bigint, b bigint, cosine double")
-
-
-def _compared(pairs: DataFrame, nodes: DataFrame, explore: float) -> DataFrame:
-    """Candidate pairs with their cosine, without those below ``explore``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch["dims"].to_numpy()
-            for d in np.unique(dims):
-                own = batch.filter(pa.array(dims == d))
-                cosine = np.einsum("ij,ij->i", _matrix(own["one"]), _matrix(own["two"]))
-                near = pa.array(cosine >= explore)
-                yield pa.RecordBatch.from_arrays([own["a"].filter(near), own["b"].filter(near), pa.array(cosine).filter(near)], ["a", "b", "cosine"])
-
-    one = nodes.select(F.col("node").alias("a"), "dims", "label", F.col("embedding").alias("one"))
-    two = nodes.select(F.col("node").alias("b"), F.col("dims").alias("dims_b"), F.col("label").alias("label_b"), F.col("embedding").alias("two"))
-    both = pairs.join(one, "a").join(two, "b").where("dims = dims_b and label = label_b")
-    return both.select("a", "b", "dims", "one", "two").mapInArrow(compare, "a bigint, b bigint, cosine double")
-
-
-def _best(edges: DataFrame, threshold: float, length: int) -> DataFrame:
-    """Each node's nearest neighbours; ``length`` of them, or twice as many where all are links."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).distinct()
-    nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    ranked = both.withColumn("rank", F.row_number().over(nearest))
-    return ranked.where((F.col("rank") <= length) | ((F.col("cosine") >= threshold) & (F.col("rank") <= 2 * length))).drop("rank")
-
-
-def _recall(nodes: DataFrame, components: DataFrame, threshold: float) -> float:
-    """The share of the probe nodes' links that stay within their component."""
-    probes = nodes.orderBy(F.xxhash64("node")).limit(PROBES).select("node", F.xxhash64("label").alias("label_key"), "dims", "embedding").toArrow().combine_chunks()
-    if not len(probes):
-        return 1.0
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch["dims"].to_numpy()
-            for d in np.unique(dims):
-                own, asked = batch.filter(pa.array(dims == d)), probes.filter(pa.array(probes["dims"].to_numpy() == d)).combine_chunks()
-                if not len(asked):
-                    continue
-                near = _matrix(own["embedding"]) @ _matrix(asked["embedding"].chunk(0)).T >= threshold
-                near &= own["label_key"].to_numpy()[:, None] == asked["label_key"].to_numpy()
-                near &= own["node"].to_numpy()[:, None] != asked["node"].to_numpy()
-                one, two = np.nonzero(near)
-                yield pa.RecordBatch.from_arrays([pa.array(own["node"].to_numpy()[one]), pa.array(asked["node"].to_numpy()[two])], ["a", "b"])
-
-    given = nodes.select("node", F.xxhash64("label").alias("label_key"), "dims", "embedding")
-    true = given.mapInArrow(probe, "a bigint, b bigint")
-    ends = [components.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")) for end in ("a", "b")]
-    joined = true.join(ends[0], "a", "left").join(ends[1], "b", "left")
-    row = joined.agg(F.count("*").alias("all"), F.count_if(F.col("in_a") == F.col("in_b")).alias("found")).first()
-    return row.found / row.all if row.all else 1.0
-
-
-def _link_counts(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """How many vectors of other nodes each node links with, compared in blocks within its component."""
-
-    def count(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        unit, copies, node = _matrix(table["embedding"].combine_chunks()), table["copies"].to_numpy(), table["node"]
-        block, first, second = table["block"].to_numpy(), table["first_block"][0].as_py(), table["second_block"][0].as_py()
-        one, two = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        linked = unit[one] @ unit[two].T >= threshold
-        links = np.zeros(len(unit), np.int64)
-        if first == second:
-            np.fill_diagonal(linked, False)
-        else:
-            links[two] = copies[one] @ linked
-        links[one] = linked @ copies[two]
-        return pa.table({"node": node, "links": links})
-
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = components.join(sizes, "component").select("component", "node", block, other)
-    placed = placed.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}).drop("other")
-    grouped = placed.join(nodes.select("node", "copies", "embedding"), "node").groupBy("component", "first_block", "second_block")
-    return grouped.applyInArrow(count, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def link_embeddings(
-    vectors: DataFrame, vec_id: str = "vec_id", threshold: float = 0.98, explore: float = 0.8, least_recall: float = 0.99, rounds: int = 3
-) -> DataFrame:
+def _connect(first: np.ndarray, one: slice, two: slice, linked: np.ndarray) -> np.ndarray:
+    """``first``, the first vector that each is connected with, after adding the links between two ranges."""
+    while True:
+        apart = linked & (first[one, None] != first[two])
+        rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        if not len(rows):
+            return first
+        a = np.concatenate([first[one][rows], first[one][apart[:, columns].argmax(axis=0)]])
+        b = np.concatenate([first[two][apart[rows].argmax(axis=1)], first[two][columns]])
+        np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+        while (first[first] != first).any():
+            first = first[first]
+
+
+def _block_links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """For each node and pair of blocks, the number of vectors it links with and a node it is connected with."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block").combine_chunks()
+        unit, copies, node = _matrix(table["embedding"].combine_chunks()), table["copies"].to_numpy(), table["node"].to_numpy()
+        same = table["first_block"][0].as_py() == table["second_block"][0].as_py()
+        middle = int((table["block"].to_numpy() == table["first_block"][0].as_py()).sum())
+        links, first = np.zeros(len(unit), np.int64), np.arange(len(unit))
+        for i in range(0, middle, TILE):
+            one = slice(i, min(i + TILE, middle))
+            for j in range(i if same else middle, len(unit), TILE):
+                two = slice(j, min(j + TILE, len(unit)))
+                linked = unit[one] @ unit[two].T >= threshold
+                if one == two:
+                    np.fill_diagonal(linked, False)
+                if linked.any():
+                    links[one] += linked @ copies[two]
+                    if one != two:
+                        links[two] += copies[one] @ linked
+                    first = _connect(first, one, two, linked)
+        some = links > 0
+        return pa.table({"node": node[some], "links": links[some], "first": node[first][some]})
+
+    sizes = nodes.groupBy("label", "dims").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.greatest(F.least(F.ceil(F.col("n") / TILE), F.lit(BLOCKS)), F.ceil(F.col("n") * F.col("dims") / BLOCK_VALUES)).cast("int")
+    placed = nodes.join(sizes.withColumn("blocks", blocks), ["label", "dims"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = [F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block")]
+    placed = placed.select("label", "dims", *pair, "block", "node", "copies", "embedding")
+    return placed.groupBy("label", "dims", "first_block", "second_block").applyInArrow(compare, "node bigint, links bigint, first bigint")
+
+
+def link_embeddings(vectors: DataFrame, vec_id: str = "vec_id", threshold: float = 0.98) -> DataFrame:
     """Per vector row the number of vectors it links with and its component.
 
     ``vectors`` has an id, an ``embedding`` array and a ``label``. Two vectors link
@@ -182,23 +104,9 @@ def link_embeddings(
     given = vectors.select(F.col(vec_id).alias("vec_id"), "embedding", "label")
     rows, nodes = _nodes(given)
     nodes = stored(nodes, "vector-nodes")
-    graph, seed, recall = None, 0, 0.0
-    while recall < least_recall:
-        found = _projected_neighbours(nodes, seed, explore)
-        graph = stored(_best(found if graph is None else graph.unionByName(found), threshold, LIST_LENGTH), "neighbours")
-        links = graph.where(F.col("cosine") >= threshold).count()
-        for step in range(1, rounds + 1):
-            middle = graph.select(F.col("a").alias("middle"), F.col("b").alias("a"))
-            pairs = middle.join(middle.withColumnRenamed("a", "b"), "middle").where("a < b").select("a", "b").distinct()
-            new = _compared(pairs.join(graph, ["a", "b"], "left_anti"), nodes, explore)
-            graph = stored(_best(graph.unionByName(new), threshold, LIST_LENGTH << step), "neighbours")
-            before, links = links, graph.where(F.col("cosine") >= threshold).count()
-            if links <= before * 1.001:
-                break
-        components = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")), "vector-components")
-        recall = _recall(nodes, components, threshold)
-        seed += 1
-    counts = _link_counts(nodes, components, threshold)
+    links = stored(_block_links(nodes, threshold), "vector-links")
+    components = stored(connected_components(links.select("node", "first")), "vector-components")
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     smallest = components.join(nodes.select("node", "vec_id"), "node").groupBy("component").agg(F.min("vec_id").alias("component_id"))
     placed = components.join(smallest, "component").select("node", "component_id")
     linked = nodes.where("copies > 1").select("node").unionByName(components.select("node")).distinct().join(nodes.drop("embedding"), "node")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from burstwatch.llm.embedding_links import link_embeddings
@@ -45,6 +47,24 @@ def test_odd_embeddings_and_a_large_family(spark):
     assert all(got[100 + i] == (149, 100, i == 0) for i in range(150))
 
 
+def _linked(spark, vectors):
+    """Sorted rows for unit vectors of one label, numbered from 0."""
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.zeros(len(vectors), np.int32)})
+    return sorted(map(tuple, link_embeddings(spark.createDataFrame(table)).collect()))
+
+
+def test_links_between_dense_families_join_them(spark):
+    draw = np.random.default_rng(2)
+    centres = np.zeros((2, 64))
+    centres[:, 0], centres[1, 1] = 1, 0.16
+    vectors = np.repeat(centres, 150, axis=0) + draw.normal(0, 0.003, (300, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = vectors @ vectors.T
+    assert cosine[:150, :150].min() > 0.997 and (cosine[:150, 150:] >= 0.98).mean() > 0.9
+    n_links = (cosine >= 0.98).sum(axis=1) - 1
+    assert _linked(spark, vectors) == [(i, n, 0, i == 0) for i, n in enumerate(n_links)]
+
+
 def test_no_rows_give_no_rows(spark, odd_dir):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(0)
     embeddings = spark.read.parquet(os.path.join(odd_dir, "embeddings.parquet")).limit(0)
