@@ -65,6 +65,19 @@ def test_links_between_dense_families_join_them(spark):
     assert _linked(spark, vectors) == [(i, n, 0, i == 0) for i, n in enumerate(n_links)]
 
 
+def test_isolated_pairs_are_found_among_many_vectors(spark):
+    draw, n, pairs = np.random.default_rng(3), 20_000, 400
+    vectors = draw.normal(size=(n, 64))
+    vectors[n - pairs :] = vectors[:pairs] + draw.normal(0, 0.17, (pairs, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (vectors[:pairs] * vectors[n - pairs :]).sum(axis=1) >= 0.98
+    assert linked.sum() > 300
+    expected = [(i, 0, i, True) for i in range(n)]
+    for i in np.flatnonzero(linked):
+        expected[i], expected[n - pairs + i] = (i, 1, i, True), (n - pairs + i, 1, i, False)
+    assert _linked(spark, vectors) == expected
+
+
 def test_no_rows_give_no_rows(spark, odd_dir):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(0)
     embeddings = spark.read.parquet(os.path.join(odd_dir, "embeddings.parquet")).limit(0)
