@@ -3,8 +3,8 @@
 Words are counted over the whole training part. The 1023 most frequent ones are
 symbols of a recurrent model, all others share one symbol, and their own
 probability within it comes from the counts. The recurrent model is trained in
-every task on a fixed share of the task's text, and the tasks' weights are
-averaged, so training grows with the corpus. Frequent words find their counts in
+every task on all of the task's text, and the tasks' weights are averaged, so
+training grows with the corpus. Frequent words find their counts in
 a table of bounded size; the places of rare words, none of which is common, are
 joined with theirs.
 """
@@ -29,7 +29,6 @@ END = np.uint64(1)
 OTHER = SYMBOLS - 1
 TABLE_WORDS = 1 << 18
 SEGMENT_WINDOWS = 4
-TRAINING_SHARE = 16
 
 
 @dataclass
@@ -99,28 +98,28 @@ def _symbol_counts(table: WordTable, total: int) -> np.ndarray:
     return counts
 
 
-def _train(texts: DataFrame, shared, share: int) -> RecurrentModel:
-    """The mean of the models that the tasks train on every ``share``-th segment of their text."""
+def _train(texts: DataFrame, shared) -> RecurrentModel:
+    """The mean of the models that the tasks train on all of their text."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (table, start), length = shared.value, SEGMENT_WINDOWS * WINDOW + 1
+        (table, start), length = shared.value, SEGMENT_WINDOWS * WINDOW
         model = RecurrentModel.start(start)
         used, left = 0, np.zeros(0, np.int64)
         for batch in batches:
-            segments = []
+            segments = [np.zeros((0, length + 1), np.int64)]
             for run in words_of(batch["text"], NON_SPACE):
                 at, known = table.find(_with_ends(run)[0])
                 left = np.concatenate([left, np.where(known, table.symbols[at], OTHER)])
-                n = len(left) // (length * share)
-                segments.append(left[: n * length * share].reshape(n, share, length)[:, 0])
-                left = left[n * length * share :]
-            segments = np.concatenate([np.zeros((0, length), np.int64), *segments])
+                n = max(0, len(left) - 1) // length
+                if n:  # each segment starts with the last symbol of the one before
+                    segments.append(np.lib.stride_tricks.sliding_window_view(left, length + 1)[: n * length : length])
+                    left = left[n * length :]
+            segments = np.concatenate(segments)
             model.train(segments)
-            used += len(segments)
-        if not used and len(left) >= length:  # a small task: all of its text
-            segments = left[: len(left) // length * length].reshape(-1, length)
-            model.train(segments)
-            used = len(segments)
+            used += len(segments) * length
+        if len(left) > 1:
+            model.train(left[None])
+            used += len(left) - 1
         if used:
             weights = model.pack().astype(float)
             place = pa.array(np.arange(len(weights)))
@@ -177,7 +176,7 @@ def _partial_scores(texts: DataFrame, shared) -> DataFrame:
     )
 
 
-def score_documents(documents: DataFrame, usable: Column, doc_id: str = "doc_id", share: int = TRAINING_SHARE) -> DataFrame:
+def score_documents(documents: DataFrame, usable: Column, doc_id: str = "doc_id") -> DataFrame:
     """Log10 probabilities of whole texts, learned from the rows where ``usable`` holds.
 
     Tokens are runs of non-space characters with A-Z in lower case, and one end for
@@ -195,7 +194,7 @@ def score_documents(documents: DataFrame, usable: Column, doc_id: str = "doc_id"
     table, least = _frequent(counts)
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     symbol_counts = _symbol_counts(table, totals.n)
-    model = _train(training, session.sparkContext.broadcast((table, symbol_counts)), share)
+    model = _train(training, session.sparkContext.broadcast((table, symbol_counts)))
     partial = stored(_partial_scores(texts, session.sparkContext.broadcast((table, model))), "partial-scores")
 
     n_outside, words_outside = float(symbol_counts[OTHER]), totals.words - int((table.symbols != OTHER).sum())

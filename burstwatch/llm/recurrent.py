@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -27,12 +27,14 @@ class RecurrentModel:
 
     Symbol ``s`` is number ``s % 32`` of class ``s // 32``. ``inputs`` holds what
     each symbol adds to the three gates, ``state`` what the former state adds.
+    ``squares`` are the sums of squared gradients so far, by which steps shrink.
     """
 
     inputs: np.ndarray
     state: np.ndarray
     classes: np.ndarray
     members: np.ndarray
+    squares: list[np.ndarray] = field(default_factory=list)
 
     @classmethod
     def start(cls, counts: np.ndarray | None = None, seed: int = 0) -> RecurrentModel:
@@ -107,18 +109,18 @@ class RecurrentModel:
 
     def train(self, segments: np.ndarray, rate: float = 0.05) -> None:
         """Backpropagation truncated to windows of 16 steps, with the state carried on; one row for each segment."""
-        squares = [np.full_like(part, 1e-6) for part in self.parts]
+        self.squares = self.squares or [np.full_like(part, 1e-6) for part in self.parts]
         for first in range(0, len(segments), 256):
             rows = segments[first : first + 256].T
             hidden = np.zeros((rows.shape[1], HIDDEN), np.float32)
-            for at in range(0, len(rows) - WINDOW, WINDOW):
+            for at in range(0, len(rows) - 1, WINDOW):
                 trace: list = []
-                given, targets = rows[at : at + WINDOW], rows[at + 1 : at + WINDOW + 1]
+                given, targets = rows[:-1][at : at + WINDOW], rows[1:][at : at + WINDOW]
                 states = self.run(given, hidden, trace)
                 gradients = [np.zeros_like(part) for part in self.parts]
                 self.log_probabilities(states.reshape(-1, HIDDEN), targets.ravel(), gradients)
                 self._back(given, trace, gradients.pop().reshape(states.shape), gradients)
-                for part, gradient, square in zip(self.parts, gradients, squares, strict=True):
+                for part, gradient, square in zip(self.parts, gradients, self.squares, strict=True):
                     square += gradient**2
                     part -= rate * gradient / np.sqrt(square)
                 hidden = states[-1]
