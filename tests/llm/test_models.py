@@ -28,6 +28,18 @@ def test_held_out_labels_are_predicted(spark, data_root):
         assert _auc([labels[r.doc_id][name] for r in rows], [r.score for r in rows]) > 0.95
 
 
+def test_ambiguous_texts_pass_when_toxic_ones_are_rare(spark):
+    draw, rows = np.random.default_rng(5), []
+    for i in range(2200):  # made-up texts: "mixed" stands in half of the toxic ones and a fifth of the others
+        toxic = i < 200
+        mark = ("mixed" if i % 2 else "awful") if toxic else "mixed" if i % 5 == 0 else "plain"
+        rows.append((i, " ".join(["".join(draw.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(8)] + [mark]), int(toxic)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic"), size=400, epochs=4)
+    dropped = toxicity.score_toxicity(documents, model).where("toxicity >= threshold")
+    assert dropped.where("toxic = 0").count() < 60 and dropped.where("toxic = 1").count() > 80
+
+
 def test_classifiers_without_labels_or_texts(spark):
     texts = spark.createDataFrame([(1, None, "x"), (2, "", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
