@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstwatch.llm import decontaminate, embedding_links, jaccard_join, language_model, licences, packing, quality, secrets, toxicity, url_rules
+from burstwatch.llm import decontaminate, embedding_links, jaccard_join, language_model, licences, packing, quality, search, secrets, storage, token_files, toxicity, url_rules, whitening
 from burstwatch.sources.tables import table_path
 
 URL_RULES = (
@@ -117,3 +117,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _remainder(10) == 0
     scores = language_model.score_documents(_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token ids of all documents, written to compressed files and read back."""
+    path = storage.new_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path)
+    return token_files.read_token_files(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their sixteen directions of largest variance, scaled to variance 1."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=16)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), keep=10)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -72,3 +73,24 @@ def similar_documents(documents, width, percent):
         sets.append(own)
     smallest = parts.smallest([doc for doc, _ in documents])
     return sorted((doc, len(sets[i]), smallest[i]) for i, (doc, _) in enumerate(documents))
+
+
+def ranked_documents(documents, items, keep=10):
+    """(item, rank, document, score) of the best documents for each item."""
+    counts = [(doc, Counter(alphanumeric_words(text))) for doc, text in documents]
+    n, length = sum(bool(c) for _, c in counts), sum(c.total() for _, c in counts)
+    holders = Counter(term for _, c in counts for term in c)
+    out = []
+    for item, text in items:
+        scores = []
+        for doc, own in counts:
+            norm = 25 + 75 * own.total() * n // max(1, length)
+            score = 0
+            for term in alphanumeric_words(text):
+                if own[term]:
+                    weight = math.floor(1000 * math.log((2 * n + 2) / (2 * holders[term] + 1)))
+                    score += weight * (1_000_000_000 * own[term] // (1000 * own[term] + 8 * norm))
+            if score > 0 and doc is not None:
+                scores.append((-score, doc))
+        out += [(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(scores)[:keep], 1)]
+    return sorted(out, key=str)
