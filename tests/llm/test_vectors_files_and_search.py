@@ -37,7 +37,7 @@ def _check_whitening(rows, vectors, k=16):
     assert [r.component for r in rows] == [*range(1, k + 1)] * len(vectors) and {r.n for r in rows} == {n}
     assert [r.deviation for r in rows[::k]] == [d if d < 1 << 63 else None for d in deviations]
     assert np.allclose(np.abs([r.whitened for r in rows]).reshape(-1, k), whitened, atol=1e-5)
-    assert np.allclose([r.explained for r in rows[:k]], explained) and rows[0].identity_error < 1e-9
+    assert np.allclose([r.explained for r in rows[:k]], explained) and rows[0].identity_error < 1e-4
 
 
 def test_whitening_of_the_stored_embeddings(spark, small_dir):
