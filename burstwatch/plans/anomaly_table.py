@@ -18,7 +18,8 @@ from burstwatch.functions import records as rec
 from burstwatch.functions.timecols import utc_date_of_epoch_seconds
 from burstwatch.operators import windows as win
 from burstwatch.plans import detect
-from burstwatch.session import checkpointed
+from burstwatch.session import checkpointed, run_folder
+from burstwatch.sources.sinks import write_anomaly_stream
 from burstwatch.sources.tables import read_table
 
 TABLE_COLUMNS = list(rec.TABLE_COLUMNS)
@@ -319,8 +320,10 @@ def run_assign_record_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_write_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed records (``key``, ``value``, ``ordering_hint``) for the anomaly stream."""
-    return rec.anomaly_stream_records(detect.run_detect_anomalies(spark, tables_dir))
+    """Every scored row published as a keyed record (``key``, ``value``, ``ordering_hint``), read back from the stream."""
+    path = f"{run_folder(spark, 'publish')}/anomaly_stream"
+    write_anomaly_stream(rec.anomaly_stream_records(detect.run_detect_anomalies(spark, tables_dir)), path)
+    return spark.read.schema("key STRING, value STRING, ordering_hint STRING").json(path)
 
 
 def run_end_to_end_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
