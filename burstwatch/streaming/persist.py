@@ -20,15 +20,16 @@ from burstwatch.plans import anomaly_table as at
 
 def start_persist_stream(
     spark: SparkSession,
-    deliveries_path: str,
+    deliveries: DataFrame | str,
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
     drain: bool = False,
     trigger_interval: str = "1 second",
 ) -> StreamingQuery:
-    """Start the incremental persist job over the deliveries folder."""
-    deliveries = spark.readStream.schema(schemas.ANOMALY_DELIVERIES).parquet(deliveries_path)
+    """Start the incremental persist job over a folder of deliveries, or a stream of them from any connector."""
+    if isinstance(deliveries, str):
+        deliveries = spark.readStream.schema(schemas.ANOMALY_DELIVERIES).parquet(deliveries)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, rejects = at.persist_anomalies(batch, keep_order=True)

@@ -11,7 +11,7 @@ from burstwatch.plans import detect
 from burstwatch.session import run_folder
 from burstwatch.sources import landing, sinks
 from burstwatch.sources.tables import read_table
-from burstwatch.streaming import detector
+from burstwatch.streaming import detector, notify, persist, service
 
 
 def _key(rows):
@@ -53,3 +53,27 @@ def test_detect_sql_command_publishes_flagged_groups(spark, mid_dir):
     got = sorted((r["SOURCEIPADDRESS"], r["OCCURRENCE"], r["SCORE"]) for r in records)
     want = sorted((r.source_ip, r.total, 1) for r in detect.run_detect_anomalies_sql(spark, mid_dir).collect())
     assert got == want and want
+
+
+def test_detect_and_store_commands_share_the_published_stream(spark, small_dir):
+    base = run_folder(spark, "cli-service")
+    raw = read_table(spark, small_dir, "audit_stream")
+    raw.write.parquet(f"{base}/landing")
+    publish = ["--publish-format", "json", "--publish-option", f"path={base}/published"]
+    assert main(["detect", "cli-app", f"{base}/landing", "-", "-", f"{base}/out", "--drain", "--flush", *publish]) == 0
+    for _ in range(2):
+        assert main(["store", f"{base}/published", f"{base}/table", "--drain"]) == 0
+    stored = service.read_stored_anomalies(spark, f"{base}/table").collect()
+    found = detect.run_detect_anomalies(spark, small_dir).collect()
+    assert sorted((r.sourceIPAddress, r["count"]) for r in stored) == sorted((r.source_ip, r.hits) for r in found)
+
+
+def test_commands_for_deliveries_take_files_or_a_connector(spark, mid_dir):
+    base = run_folder(spark, "cli-follow")
+    read_table(spark, mid_dir, "anomaly_deliveries").write.parquet(f"{base}/in")
+    assert main(["follow", f"{base}/in", f"{base}/table", "--drain"]) == 0
+    assert sorted(persist.read_anomaly_table(spark, f"{base}/table").collect()) == sorted(at.run_persist_anomalies(spark, mid_dir).collect())
+    body = """body='{"Records":[]}'"""
+    columns = ["--column", "batch_id=value", "--column", "delivered_at=timestamp", "--column", body]
+    assert main(["notify", "-", f"{base}/notices", "--drain", "--format", "rate-micro-batch", "--option", "rowsPerBatch=5", *columns]) == 0
+    assert notify.stored_records(spark, f"{base}/notices").count() == 0
