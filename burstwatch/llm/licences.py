@@ -9,6 +9,7 @@ counts its edits.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,33 +91,38 @@ class _Search:
         return starts
 
     def matches(self, text: bytes) -> list[tuple[int, int, int]]:
-        """Start, end and edits of every match within the allowed edits; exact ones come first."""
+        """Start, end and edits of every match within the allowed edits, by start.
+
+        Exact matches come first, and misspelt ones only where there is room. Matches
+        are kept in order, so each candidate is compared with its neighbours alone.
+        """
         size, slack = len(self.notice.phrase), self.notice.edits + 1
-        found = {(at, at + size): 0 for at in self.exact_starts(text)}
+        found = [(at, at + size, 0) for at in self.exact_starts(text)]
         if self.notice.edits:
-            taken = sorted(found)
             for offset, piece in self.pieces:
                 at = text.find(piece)
                 while at >= 0:
-                    # Up to the allowed edits may come before the piece; each is at most four bytes long.
-                    low, high = max(0, at - offset - 4 * slack), at - offset + size + 4 * slack
-                    if not any(a < high and low < b and a <= at < b for a, b in taken):
-                        self._verify(text, low, high, found, taken)
+                    before = bisect(found, (at, len(text)))  # matches that start at or before the piece
+                    if not (before and at < found[before - 1][1]):
+                        # Up to the allowed edits may come before the piece; each is at most four bytes long.
+                        match = self._verify(text, max(0, at - offset - 4 * slack), at - offset + size + 4 * slack)
+                        place = bisect(found, match) if match else 0
+                        if match and not (place and match[0] < found[place - 1][1]) and not (place < len(found) and found[place][0] < match[1]):
+                            found.insert(place, match)
                     at = text.find(piece, at + 1)
-        return sorted((a, b, edits) for (a, b), edits in found.items())
+        return found
 
-    def _verify(self, text: bytes, low: int, high: int, found: dict, taken: list) -> None:
+    def _verify(self, text: bytes, low: int, high: int) -> tuple[int, int, int] | None:
+        """The best match in a stretch of the text."""
         around = text[low:high].decode("utf-8", "ignore")
         cut = len(text[low:high]) - len(around.encode())  # bytes of characters cut at the ends
         match = self.fuzzy.search(around)
-        if match:
-            start = low + len(around[: match.start()].encode())
-            if text[start - 1 : start] != b" ":
-                start += cut
-            end = start + len(match[0].encode())
-            if not any(a < end and start < b for a, b in taken):
-                found[start, end] = sum(match.fuzzy_counts)
-                taken.append((start, end))
+        if not match:
+            return None
+        start = low + len(around[: match.start()].encode())
+        if text[start - 1 : start] != b" ":
+            start += cut
+        return start, start + len(match[0].encode()), sum(match.fuzzy_counts)
 
 
 def scan_notices(
@@ -150,8 +156,9 @@ def _row(text: bytes | None, searches: list[tuple[_Search, bool]]) -> dict:
     for search, is_base in searches:
         if not any(piece in line for _, piece in search.pieces):
             continue
+        first, last = -1, 0
         for start, end, edits in search.matches(line):
-            first = line.count(b" ", 0, start) - 1
+            first, last = first + line.count(b" ", last, start), start
             score = max(0.0, 1 - edits / len(search.notice.phrase))
             end_word = first + line.count(b" ", start, end) + 1
             notices.append({"label": search.notice.label, "first_word": first, "end_word": end_word, "edits": edits, "score": score})

@@ -9,6 +9,7 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from burstwatch.llm.storage import stored
 
 SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
+#: Matches of a text that are handled at once, and characters that are cut out at once.
+CHUNK = 512
+BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,40 @@ OTHER_RULES = (
 ALL_RULES = BASE_RULES + OTHER_RULES
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(
+    items: Column, kind: str, advance: Callable[[Column, Column], Column], join: Callable[[Column, Column], Column], row: Callable[[Column, Column], Column]
+) -> Column:
+    """``row(at, item)`` for every item, where ``at`` starts at 0 and every item moves it on with ``advance``.
+
+    An accumulator that holds all rows would be copied for every item, which takes
+    quadratic time in a text full of matches. So items are cut into chunks: each
+    chunk's own ``at`` is found first, ``join`` adds up those of earlier chunks, and
+    only a chunk's rows are copied. Null rows are left out. ``kind`` is the type of a row.
+    """
+    zero = F.lit(0).cast("long")
+
+    def rows(chunk: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("rows"))
+
+        def step(done: Column, item: Column) -> Column:
+            more = F.concat(done["rows"], F.array(row(done["at"], item)))
+            return F.struct(advance(done["at"], item).alias("at"), more.alias("rows"))
+
+        return F.aggregate(chunk, start, step)["rows"]
+
+    def with_starts(chunks: Column) -> Column:
+        own = F.transform(chunks, lambda chunk: F.aggregate(chunk, zero, advance))
+        return _bound(own, lambda ends: F.transform(chunks, lambda chunk, i: rows(chunk, F.aggregate(F.slice(ends, F.lit(1), i), zero, join))))
+
+    chunks = _bound(items, lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / CHUNK).cast("int")), lambda i: F.slice(all, i * CHUNK + 1, F.lit(CHUNK))))
+    return F.array_compact(F.flatten(_bound(chunks, with_starts)))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Places of a rule's matches, in characters from 0, end exclusive.
 
@@ -62,19 +100,17 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda match: F.length(match).cast("long"))
     secrets = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     steps = F.arrays_zip(between.alias("gap"), matches.alias("size"), F.transform(secrets, F.length).alias("secret"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(done: Column, one: Column) -> Column:
-        first = done["at"] + one["gap"]
-        end = first + F.coalesce(one["size"], F.lit(0))
-        span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(one["secret"] >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def span(at: Column, one: Column) -> Column:
+        first = at + one["gap"]
+        found = F.struct(first.alias("start"), F.lit(rank).alias("rank"), (first + one["size"]).alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.when(one["secret"] >= rule.least, found)
 
     present = text.rlike(rule.pattern)
     if rule.hint:
         present = text.contains(rule.hint) & present
-    return F.when(present, F.aggregate(steps, start, step)["spans"]).otherwise(F.array().cast(SPANS))
+    found = _running(steps, SPANS[6:-1], lambda at, one: at + one["gap"] + F.coalesce(one["size"], F.lit(0)), lambda a, b: a + b, span)
+    return F.when(present, found).otherwise(F.array().cast(SPANS))
 
 
 def content_address(text: Column) -> Column:
@@ -128,12 +164,21 @@ def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules: tu
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mask``; overlapping spans become one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    piece = "struct<start: bigint, end: bigint>"
+
+    def before(at: Column, span: Column) -> Column:
+        return F.when(span["start"] >= at, F.struct(at.alias("start"), span["start"].alias("end")))
+
+    def cut(blocks: Column) -> Column:
+        def own(part: Column) -> Column:
+            first, last = F.floor(part["start"] / BLOCK), F.floor((part["end"] - 1) / BLOCK)
+            around = F.array_join(F.slice(blocks, (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+            inside = F.substring(around, (part["start"] % BLOCK + 1).cast("int"), (part["end"] - part["start"]).cast("int"))
+            return F.when(part["end"] > part["start"], inside).otherwise("")
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")), F.lit(mask))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], before).otherwise(done["text"]).alias("text"))
+        kept = _running(spans, piece, lambda at, span: F.greatest(at, span["end"]), lambda a, b: F.greatest(a, b), before)
+        rest = F.struct(F.array_max(F.transform(spans, lambda span: span["end"])).alias("start"), F.length(text).cast("long").alias("end"))
+        return F.array_join(F.transform(F.concat(kept, F.array(rest)), own), mask)
 
-    done = F.aggregate(spans, start, step)
-    rest = F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bound(blocks, cut)).otherwise(text)

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 REMEMBERED_RUNS = 600_000
 
 _RUNS = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff \t-\r]+")
+#: Characters that are no letters, or whose lower-case form isn't one alone, among the bytes of Latin letters: × ÷ İ.
+_NO_LETTERS = (b"\xc3\x97", b"\xc3\xb7", b"\xc4\xb0")
 _PLAIN = bytes([*(c for c in range(128) if c != ord("'")), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5])
 
 
@@ -45,7 +47,7 @@ class CachedTokenizer(dict):
     def encode(self, text: bytes) -> bytes:
         """Packed ids of a UTF-8 text."""
         text = text.lower()
-        if text.translate(None, _PLAIN) or b"<|" in text or b"\xc3\x97" in text or b"\xc3\xb7" in text:
+        if text.translate(None, _PLAIN) or b"<|" in text or any(c in text for c in _NO_LETTERS):
             runs = text.split()
         else:
             runs = _RUNS.findall(text)

@@ -94,3 +94,34 @@ def ranked_documents(documents, items, keep=10):
                 scores.append((-score, doc))
         out += [(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(scores)[:keep], 1)]
     return sorted(out, key=str)
+
+
+def exact_notices(text, notices):
+    """(words, sorted starts, sorted labels) of the places where a notice's words stand consecutively."""
+    words, starts, labels = alphanumeric_words(text), [], set()
+    for notice in notices:
+        own = notice.phrase.split()
+        for at in range(len(words)):
+            if words[at : at + len(own)] == own:
+                starts.append(at)
+                labels.add(notice.label)
+    return len(words), sorted(starts), sorted(labels)
+
+
+def secret_spans(text, rules):
+    """(start, order of the rule, end, kind) of every secret, sorted."""
+    out = []
+    for rank, rule in enumerate(rules):
+        for match in re.finditer(rule.pattern, text or "", re.ASCII):
+            if len(match[rule.group]) >= rule.least:
+                out.append((match.start(), rank, match.end(), rule.kind))
+    return sorted(out)
+
+
+def masked(text, spans, mask="[secret]"):
+    out, at = "", 0
+    for start, _, end, _ in spans:
+        if start >= at:
+            out += text[at:start] + mask
+        at = max(at, end)
+    return out + text[at:]

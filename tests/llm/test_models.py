@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -92,7 +93,9 @@ def test_language_model_learns_from_all_text(spark):
 
 def test_packed_pieces_give_back_every_token(spark, odd_dir):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text")
-    odd = ["It's we'll 'd", "a—, b", "x<|endoftext|>Y", "É İstanbul ß", "éa ≠ ×,÷", "...,!a1b22c\x1fe", "\xa0nb", "日本語", "", None]
+    odd = ["It's we'll 'd", "a—, b", "x<|endoftext|>Y", "É İstanbul ß", "A.İ.", "İ.Ö. 300", "éa ≠ ×,÷", "...,!a1b22c\x1fe", "\xa0nb", "日本語", "", None]
+    draw = random.Random(6)
+    odd += ["".join(draw.choice("aB1.,'!İiéÖß÷× \n—İ̇") for _ in range(draw.randrange(400))) for _ in range(60)]
     documents = documents.unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], documents.schema))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
