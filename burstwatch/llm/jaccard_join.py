@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from burstwatch.llm.bitmap import key_bitmap, may_hold
 from burstwatch.llm.components import connected_components
 from burstwatch.llm.storage import stored
-from burstwatch.llm.words import NON_SPACE, lists, mix, shingles, signed, words_of
+from burstwatch.llm.words import NON_SPACE, in_slices, lists, mix, shingles, signed, words_of
 
 #: Shingles that a task may hold of one gathering, at eight bytes each.
 BLOCK_SHINGLES = 1 << 22
@@ -62,7 +62,7 @@ def _sketch(documents: DataFrame, width: int, percent: int) -> DataFrame:
     below = np.uint64(min(1.0, 2 * (1 - percent / 100)) * (2**64 - 2**12))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, digests, samples = [], [], []
             for own in _sets(batch["text"], width):
                 sizes.append(len(own))
@@ -84,7 +84,7 @@ def _members(texts: DataFrame, candidates: DataFrame, width: int, percent: int)
     """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             batch = batch.filter(pa.array(may_hold(bitmap, batch["key"].to_numpy().view(np.uint64))))
             sets = list(_sets(batch["text"], width))
             filled = np.array([len(own) > 0 for own in sets], bool)

@@ -94,6 +94,13 @@ def binary_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets.astype(np.int64)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in slices of at most ``rows`` rows, for work that takes many times the memory of its texts."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def words_of(column: pa.Array, table: np.ndarray) -> Iterator[Words]:
     """Fingerprint every word of a text column, in runs of documents of about half a megabyte.
 
