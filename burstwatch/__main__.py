@@ -6,6 +6,7 @@
     python -m burstwatch persist DELIVERIES TABLE_ROOT [--quarantine DIR]
     python -m burstwatch follow DELIVERIES TABLE
     python -m burstwatch detect-sql TABLES_DIR OUTPUT
+    python -m burstwatch pseudonymise ARCHIVE OUTPUT
 
 ``detect`` runs the address detector on a stream and publishes anomaly records, with
 a console preview of each micro-batch and a quarantine folder for rejected records.
@@ -13,7 +14,7 @@ It starts with records that arrive after its first launch, unless ``--start-at``
 names another time; with ``--drain`` it takes everything there is and stops.
 ``store`` follows the published records and keeps the anomaly table; ``follow`` does
 so for delivered batches as they arrive, and ``notify`` finds flagged addresses among
-them. ``persist`` and ``detect-sql`` work on stored tables and end.
+them. ``persist``, ``detect-sql`` and ``pseudonymise`` work on stored tables and end.
 
 INPUT, PUBLISHED and DELIVERIES are folders of files. For another stream source, name
 its connector with ``--format``, its settings with ``--option KEY=VALUE``, and where
@@ -26,6 +27,7 @@ unless they are ``-``. ``--publish-format`` and ``--publish-option`` choose wher
 from __future__ import annotations
 
 import argparse
+import os
 import datetime as dt
 import sys
 
@@ -136,6 +138,17 @@ def _persist(args) -> int:
     return 0
 
 
+def _pseudonymise(args) -> int:
+    from burstwatch.plans import archive
+
+    secret = os.environ.get(archive.SECRET_VARIABLE, "").encode()
+    if not secret:
+        raise SystemExit(f"set {archive.SECRET_VARIABLE} to the secret behind the pseudonyms")
+    raw = build_session("burstwatch-pseudonymise").read.parquet(args.archive)
+    archive.pseudonymise_archive(raw, secret).write.parquet(args.output)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="burstwatch")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -174,6 +187,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("table_root", help="root folder of the keyed anomaly table")
     p.add_argument("--quarantine", help="folder for rejected records")
     p.set_defaults(run=_persist)
+    a = sub.add_parser("pseudonymise", help="raw archive without names, addresses, accounts and keys")
+    a.add_argument("archive", help="Parquet folder of raw records")
+    a.add_argument("output", help="new folder for the result")
+    a.set_defaults(run=_pseudonymise)
     args = parser.parse_args(argv)
     return args.run(args)
 

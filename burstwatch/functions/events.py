@@ -41,6 +41,11 @@ _OBJECT_PROBE_SCHEMA = T.StructType(
 )
 
 
+def json_string(value: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def with_parsed_json(
     df: DataFrame, text: Column, schema: T.StructType, parsed_name: str = "_parsed", flag_name: str = "_is_object"
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions import events as ev
 from burstwatch.functions.addresses import address_hex, network_of
+from burstwatch.functions.events import json_string
 from burstwatch.functions.timecols import parse_iso_instant, utc_date
 from burstwatch.operators import windows as win
 from burstwatch.plans.review import latest_verdicts
@@ -25,11 +26,6 @@ ESCALATION_STEPS = ("ConsoleLogin", "CreateAccessKey", "AttachRolePolicy")
 LEARN_UNTIL = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
 
 
-def _json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-
-
 def enrich_flagged_windows(
     raw: DataFrame, verdicts: DataFrame, store: DataFrame, threshold: int = win.DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -74,7 +70,7 @@ def compromised_key_activity(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
         events.select(
             "arrival_ts",
             "source_ip",
-            _json_string(F.col("event.detail.userIdentity.accessKeyId")).alias("access_key_id"),
+            json_string(F.col("event.detail.userIdentity.accessKeyId")).alias("access_key_id"),
             F.col("event.account").alias("account"),
             F.col("event.detail.readOnly").alias("read_only"),
         )
@@ -110,9 +106,9 @@ def new_principal_actions(raw: DataFrame, learn_until: dt.datetime = LEARN_UNTIL
     """
     parsed = ev.parse_events(raw, ACTION_SCHEMA).select(
         "arrival_ts",
-        _json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
-        _json_string(F.col("event.detail.eventSource")).alias("event_source"),
-        _json_string(F.col("event.detail.eventName")).alias("event_name"),
+        json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
+        json_string(F.col("event.detail.eventSource")).alias("event_source"),
+        json_string(F.col("event.detail.eventName")).alias("event_name"),
     )
     action = ["principal_arn", "event_source", "event_name"]
     actions = parsed.dropna(subset=action).groupBy(*action).agg(F.min("arrival_ts").alias("first_seen"), F.count("*").alias("events"))
@@ -131,9 +127,9 @@ def escalation_sequences(raw: DataFrame, steps: tuple[str, str, str] = ESCALATIO
     key and the next key to each login.
     """
     parsed = ev.parse_events(raw, STEP_SCHEMA).select(
-        _json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
-        _json_string(F.col("event.detail.eventName")).alias("step"),
-        F.unix_micros(parse_iso_instant(_json_string(F.col("event.detail.eventTime")))).alias("at"),
+        json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
+        json_string(F.col("event.detail.eventName")).alias("step"),
+        F.unix_micros(parse_iso_instant(json_string(F.col("event.detail.eventTime")))).alias("at"),
     )
     events = parsed.where(F.col("step").isin(*steps)).dropna().distinct()
     later = Window.partitionBy("principal_arn").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
@@ -174,13 +170,13 @@ def resource_access_report(raw: DataFrame) -> DataFrame:
     """
     events = ev.parse_events(raw, RESOURCE_ACCESS_SCHEMA).where(F.col("event.detail.resources").isNotNull())
     names = F.transform(
-        "event.detail.resources", lambda text: _json_string(F.from_json(text, RESOURCE_SCHEMA, ev.JSON_OPTIONS).getField("ARN"))
+        "event.detail.resources", lambda text: json_string(F.from_json(text, RESOURCE_SCHEMA, ev.JSON_OPTIONS).getField("ARN"))
     )
     accesses = events.select(
         "shard_id",
         "seq",
         "arrival_ts",
-        _json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
+        json_string(F.col("event.detail.userIdentity.arn")).alias("principal_arn"),
         F.col("event.detail.readOnly").alias("read_only"),
         F.explode(F.array_distinct(F.array_compact(names))).alias("resource_arn"),
     ).distinct()

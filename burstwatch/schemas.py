@@ -149,6 +149,8 @@ ACCESS_KEY_ACTIVITY_SCHEMA = _s(
 )
 ACTION_SCHEMA = _s(("detail", _s(("eventSource", _ANY), ("eventName", _ANY), ("userIdentity", _s(("arn", _ANY))))))
 STEP_SCHEMA = _s(("detail", _s(("eventTime", _ANY), ("eventName", _ANY), ("userIdentity", _s(("arn", _ANY))))))
+ACCOUNT_SCHEMA = _s(("account", _ANY))
+ADDRESS_USE_SCHEMA = _s(("detail", _s(("sourceIPAddress", _STR), ("userIdentity", _s(("arn", _ANY))))))
 # Resources are read as one JSON text each, so that an odd one leaves its neighbours alone.
 RESOURCE_ACCESS_SCHEMA = _s(
     ("detail", _s(("resources", T.ArrayType(_STR)), ("readOnly", T.BooleanType()), ("userIdentity", _s(("arn", _ANY))))),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from burstwatch import schemas
 from burstwatch.__main__ import main
 from burstwatch.plans import anomaly_table as at
-from burstwatch.plans import detect
+from burstwatch.plans import archive, detect
 from burstwatch.session import run_folder
 from burstwatch.sources import landing, sinks
 from burstwatch.sources.tables import read_table
@@ -77,3 +79,15 @@ def test_commands_for_deliveries_take_files_or_a_connector(spark, mid_dir):
     columns = ["--column", "batch_id=value", "--column", "delivered_at=timestamp", "--column", body]
     assert main(["notify", "-", f"{base}/notices", "--drain", "--format", "rate-micro-batch", "--option", "rowsPerBatch=5", *columns]) == 0
     assert notify.stored_records(spark, f"{base}/notices").count() == 0
+
+
+def test_pseudonymise_command_needs_its_secret(spark, small_dir, monkeypatch):
+    base = run_folder(spark, "cli-pseudonymise")
+    command = ["pseudonymise", f"{small_dir}/audit_stream.parquet", f"{base}/shared"]
+    monkeypatch.delenv(archive.SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match="secret"):
+        main(command)
+    monkeypatch.setenv(archive.SECRET_VARIABLE, "made up for this test")
+    assert main(command) == 0
+    expected = archive.pseudonymise_archive(read_table(spark, small_dir, "audit_stream"), b"made up for this test")
+    assert sorted(spark.read.parquet(f"{base}/shared").collect()) == sorted(expected.collect())
