@@ -5,7 +5,8 @@ JSON value, window length and slide, threshold, and whether to emit every group
 or only flagged ones. Rules are configuration (a handful of rows), so they are
 read on the driver; the events themselves never are. All rules that read the
 same source share one scan and one JSON parse, and one aggregation counts every
-rule's windows together.
+rule's windows together. Rules that differ only in name, threshold or output share
+their counts.
 """
 
 from __future__ import annotations
@@ -91,18 +92,25 @@ def counts_for_rules(raw: DataFrame, rules: list[dict]) -> DataFrame:
     return windows.groupBy("rule_id", "start_s", "key_value").agg(F.sum("events").alias("hits"))
 
 
+def _what_is_counted(rule: dict) -> tuple:
+    return tuple(rule[name] for name in ("source_table", "key_path", "window_seconds", "slide_seconds"))
+
+
 def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Run every enabled rule over its source; returns ``OUTPUT_COLUMNS``."""
     spark = rules_df.sparkSession
     rules = enabled_rules(rules_df)
     by_source: dict[str, list[dict]] = {}
+    counted: dict[tuple, int] = {}  # the first rule with each key and windows, which counts for all like it
     for r in rules:
         if r["source_table"] not in sources:
             raise KeyError(f"rule {r['rule_name']} reads unknown source {r['source_table']}")
-        by_source.setdefault(r["source_table"], []).append(r)
-    schema = "rule_id INT, rule_name STRING, window_seconds INT, threshold BIGINT, emit STRING"
+        if _what_is_counted(r) not in counted:
+            counted[_what_is_counted(r)] = r["rule_id"]
+            by_source.setdefault(r["source_table"], []).append(r)
+    schema = "counted_by INT, rule_id INT, rule_name STRING, window_seconds INT, threshold BIGINT, emit STRING"
     meta = spark.createDataFrame(
-        [(int(r["rule_id"]), r["rule_name"], int(r["window_seconds"]), int(r["threshold"]), r["emit"]) for r in rules], schema
+        [(counted[_what_is_counted(r)], r["rule_id"], r["rule_name"], r["window_seconds"], r["threshold"], r["emit"]) for r in rules], schema
     )
     parts = [counts_for_rules(sources[name], rs) for name, rs in by_source.items()]
     if not parts:
@@ -112,7 +120,7 @@ def windowed_counts_by_rule(rules_df: DataFrame, sources: dict[str, DataFrame])
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    joined = counts.join(meta, "rule_id")
+    joined = counts.withColumnRenamed("rule_id", "counted_by").join(meta, "counted_by")
     flagged = F.col("hits") > F.col("threshold")
     out = joined.select(
         F.col("rule_id").cast("int").alias("rule_id"),
