@@ -80,6 +80,14 @@ def test_incidents(spark, threshold, within):
     assert got == expected and len(found) == len(expected) > 3
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_incidents_in_the_stored_stream(spark, request, folder):
+    raw = read_table(spark, request.getfixturevalue(folder), "audit_stream")
+    found = hunting.correlate_incidents(raw, threshold=2).collect()
+    got = {(int(r.first_window.timestamp()), r.first_ip, int(r.last_window.timestamp()), *tuple(r)[3:]) for r in found}
+    assert got == _incidents(raw.collect(), 2, 6 * 3600) and len(found) == len(got) > 0
+
+
 def _sessions(rows):
     steps = defaultdict(set)
     for r in rows:
