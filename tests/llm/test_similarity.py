@@ -82,3 +82,10 @@ def test_no_rows_give_no_rows(spark, odd_dir):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(0)
     embeddings = spark.read.parquet(os.path.join(odd_dir, "embeddings.parquet")).limit(0)
     assert link_similar_documents(documents).count() == link_embeddings(embeddings).count() == 0
+
+
+def test_similar_documents_are_joined_without_broadcasts(spark):
+    documents = spark.createDataFrame([(i, f"one two three four five {i // 2}") for i in range(8)], "doc_id long, text string")
+    linked = link_similar_documents(documents)
+    assert {r.doc_id: r.component_id for r in linked.collect()} == {i: i // 2 * 2 for i in range(8)}
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
