@@ -41,6 +41,16 @@ def test_ambiguous_texts_pass_when_toxic_ones_are_rare(spark):
     assert dropped.where("toxic = 0").count() < 60 and dropped.where("toxic = 1").count() > 80
 
 
+def test_thresholds_are_calibrated_one_text_at_a_time(spark, monkeypatch):
+    scored, score = [], toxicity.MaxPoolNet.score
+    monkeypatch.setattr(toxicity.MaxPoolNet, "score", lambda net, symbols, bounds: scored.append(len(symbols)) or score(net, symbols, bounds))
+    draw = np.random.default_rng(1)
+    rows = [(i, " ".join(["".join(draw.choice(list("bcdfghjk"), 6)) for _ in range(9)] + ["awful" if i % 2 else "plain"]), i % 2) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic"))
+    assert scored == [20] * 20  # two symbols for each of ten words
+
+
 def test_classifiers_without_labels_or_texts(spark):
     texts = spark.createDataFrame([(1, None, "x"), (2, "", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
