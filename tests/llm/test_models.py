@@ -41,14 +41,33 @@ def test_ambiguous_texts_pass_when_toxic_ones_are_rare(spark):
     assert dropped.where("toxic = 0").count() < 60 and dropped.where("toxic = 1").count() > 80
 
 
-def test_thresholds_are_calibrated_one_text_at_a_time(spark, monkeypatch):
-    scored, score = [], toxicity.MaxPoolNet.score
-    monkeypatch.setattr(toxicity.MaxPoolNet, "score", lambda net, symbols, bounds: scored.append(len(symbols)) or score(net, symbols, bounds))
+def test_thresholds_are_calibrated_one_text_at_a_time(spark, monkeypatch, tmp_path):
+    scored = tmp_path / "scored"
+
+    class NotedNet(toxicity.MaxPoolNet):
+        def score(self, symbols, bounds):
+            with scored.open("a") as lines:
+                lines.write(f"{len(symbols)}\n")
+            return super().score(symbols, bounds)
+
+    monkeypatch.setattr(toxicity, "MaxPoolNet", NotedNet)
     draw = np.random.default_rng(1)
     rows = [(i, " ".join(["".join(draw.choice(list("bcdfghjk"), 6)) for _ in range(9)] + ["awful" if i % 2 else "plain"]), i % 2) for i in range(120)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic"))
-    assert scored == [20] * 20  # two symbols for each of ten words
+    held_back = documents.where("pmod(xxhash64(doc_id, text), 6) = 0").count()
+    assert held_back > 10 and [int(n) for n in scored.read_text().split()] == [20] * held_back  # two symbols for each of ten words
+
+
+def test_toxicity_is_learned_from_every_label(spark):
+    draw, rows = np.random.default_rng(2), []
+    for i in range(1200):  # made-up texts: each of 60 toxic words stands in ten of them only
+        mark = f"{chr(97 + i // 2 % 60 // 26)}{chr(97 + i // 2 % 60 % 26)}{'awful' if i % 2 else 'plain'}"
+        rows.append((i, " ".join(["".join(draw.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(8)] + [mark]), i % 2))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic"), size=100)
+    wrong = toxicity.score_toxicity(documents, model).where("(toxicity >= threshold) != (toxic = 1)")
+    assert wrong.count() < 12
 
 
 def test_classifiers_without_labels_or_texts(spark):
