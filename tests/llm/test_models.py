@@ -9,9 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from burstwatch.llm import language_model, packing, quality, queries, toxicity
+from burstwatch.llm.bitmap import likely_in
 from burstwatch.llm.recurrent import HIDDEN, RecurrentModel
 from tests.llm.brute_force import spaced_words
 
@@ -70,6 +72,17 @@ def test_toxicity_is_learned_from_every_label(spark):
     assert wrong.count() < 12
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wanted_texts_are_found_without_python(spark):
+    documents = spark.range(5000).select("id", F.xxhash64("id").alias("key"), F.lit("text").alias("text"))
+    found = likely_in(documents, documents.where("id % 50 = 7"))
+    assert "Arrow" not in _plan(found) and found.columns == documents.columns
+    assert found.where("id % 50 = 7").count() == 100 and found.count() < 110
+
+
 def test_classifiers_without_labels_or_texts(spark):
     texts = spark.createDataFrame([(1, None, "x"), (2, "", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
