@@ -83,6 +83,21 @@ def test_wanted_texts_are_found_without_python(spark):
     assert found.where("id % 50 = 7").count() == 100 and found.count() < 110
 
 
+def test_labelled_texts_are_dealt_once(spark, monkeypatch):
+    plans, train_in_parts = [], toxicity._train_in_parts
+
+    def noted(start, rare, train, *more):
+        plans.append(_plan(train.groupBy("part").applyInArrow(lambda part: part, train.schema)))
+        return train_in_parts(start, rare, train, *more)
+
+    monkeypatch.setattr(toxicity, "_train_in_parts", noted)
+    rows = [(i, f"{i} {'awful' if i % 2 else 'plain'} {i * i}", i % 2) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic"), size=50)
+    above_stored_texts, stored_texts = plans[0].split("InMemoryRelation")
+    assert "Exchange" not in above_stored_texts and "Exchange" in stored_texts
+
+
 def test_classifiers_without_labels_or_texts(spark):
     texts = spark.createDataFrame([(1, None, "x"), (2, "", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
